@@ -221,12 +221,12 @@ def fit_fixed_effects(
         kept.append(j)
         if j + 1 < p:
             factor = work[j + 1:, j] / pivot
-            work[j + 1:, j + 1:] -= np.outer(factor, work[j, j + 1:])
+            work[j + 1:, j + 1:] -= np.multiply.outer(factor, work[j, j + 1:])
     m = len(kept)
     gram = xtx[np.ix_(kept, kept)]
-    xtx_inv = np.linalg.inv(gram)
-    beta_c = xtx_inv @ xty[kept]
-    rss = max(yty - float(beta_c @ xty[kept]), 0.0)
+    xtx_inv = _spd_inverse(gram)
+    beta_c = _matvec(xtx_inv, xty[kept])
+    rss = max(yty - float(np.sum(beta_c * xty[kept])), 0.0)
     tss = yty
     df_res = n_obs - m
     sigma2 = rss / df_res if df_res > 0 else float("nan")
@@ -240,8 +240,8 @@ def fit_fixed_effects(
         for a in range(k):
             if a + 1 in pos:
                 transform[pos[0], pos[a + 1]] = -means[a]
-    beta = transform @ beta_c + shift
-    cov = sigma2 * (transform @ xtx_inv @ transform.T)
+    beta = _matvec(transform, beta_c) + shift
+    cov = sigma2 * _matmul(_matmul(transform, xtx_inv), transform.T)
 
     estimate: dict[str, float | None] = {t: None for t in terms}
     std_error: dict[str, float | None] = {t: None for t in terms}
@@ -272,3 +272,28 @@ def fit_fixed_effects(
         tss=tss,
         effect_terms=effect_terms,
     )
+
+
+# The driver-side algebra uses element-wise NumPy only. These matrices have
+# one row per term (about a hundred), and threaded BLAS calls next to a busy
+# Spark JVM can stall for minutes on a shared machine.
+
+
+def _spd_inverse(a: np.ndarray) -> np.ndarray:
+    """Inverse of a symmetric positive definite matrix by Gauss-Jordan elimination."""
+    n = a.shape[0]
+    aug = np.hstack([a.astype(float), np.eye(n)])
+    for i in range(n):
+        aug[i] /= aug[i, i]
+        column = aug[:, i].copy()
+        column[i] = 0.0
+        aug -= np.multiply.outer(column, aug[i])
+    return aug[:, n:]
+
+
+def _matvec(a: np.ndarray, v: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,j->i", a, v, optimize=False)
+
+
+def _matmul(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,jk->ik", a, b, optimize=False)

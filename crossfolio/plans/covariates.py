@@ -73,3 +73,53 @@ def fx_unmapped_currencies(fx: DataFrame) -> DataFrame:
             F.sum(F.when(F.col("fx").isNull(), 1).otherwise(0)).cast("bigint").alias("n_null_fx"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the builds above, over the raw tables as views.
+
+GRAVITY_SQL = """
+SELECT year,
+       iso3_o AS investor,
+       iso3_d AS issuer,
+       distw / 1000.0 AS dist,
+       comlang_off AS comlang,
+       CASE WHEN gdp_d > 0 THEN ln(gdp_d) END AS gdp,
+       CASE WHEN gdpcap_d > 0 THEN ln(gdpcap_d) END AS gdp_cap
+FROM gravity_pairs
+WHERE year >= 2002
+"""
+
+FX_CALENDAR_SQL = """
+SELECT iso_currency,
+       CAST(1960 + floor(quarter / 4) AS INTEGER) AS year,
+       CAST(quarter - 4 * floor(quarter / 4) + 1 AS INTEGER) AS quarter_of_year,
+       fx_per_usd
+FROM fx_quarterly
+"""
+
+YEAR_END_FX_SQL = """
+WITH q AS (
+    SELECT CAST(1960 + floor(quarter / 4) AS INTEGER) AS year,
+           CAST(quarter - 4 * floor(quarter / 4) + 1 AS INTEGER) AS quarter_of_year,
+           iso_currency,
+           fx_per_usd
+    FROM fx_quarterly
+)
+SELECT q.year,
+       CASE WHEN q.fx_per_usd <> 0 THEN 1.0 / q.fx_per_usd END AS fx,
+       q.iso_currency AS currency,
+       m.iso_country_code AS issuer
+FROM q
+LEFT JOIN currency_map AS m ON q.iso_currency = m.iso_currency_code
+WHERE q.year >= 2002 AND q.quarter_of_year = 4
+"""
+
+UNMAPPED_CURRENCIES_SQL = f"""
+WITH fx AS ({YEAR_END_FX_SQL})
+SELECT currency,
+       CAST(count(DISTINCT year) AS BIGINT) AS n_years,
+       CAST(sum(CASE WHEN fx IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS n_null_fx
+FROM fx
+WHERE issuer IS NULL
+GROUP BY currency
+"""

@@ -236,3 +236,72 @@ def header_map(spark: SparkSession, raw_names: list[str]) -> DataFrame:
     )
     rows = [(i + 1, raw, clean) for i, (raw, clean) in enumerate(zip(raw_names, clean_names(raw_names)))]
     return spark.createDataFrame(rows, schema)
+
+
+# Reference SQL (DuckDB) for the survey profiles and checks, over the raw
+# survey as a view.
+
+INDICATOR_CATALOG_SQL = """
+SELECT DISTINCT indicator_code, indicator_name, sector_name, sector_code
+FROM portfolio_survey
+"""
+
+INDICATOR_ROW_COUNTS_SQL = """
+SELECT indicator_code, indicator_name, CAST(count(*) AS BIGINT) AS n_rows
+FROM portfolio_survey
+GROUP BY indicator_code, indicator_name
+"""
+
+SURVEY_CELL_AUDIT_SQL = r"""
+WITH value_rows AS (
+    SELECT COLUMNS('^x') FROM portfolio_survey WHERE attribute = 'Value'
+),
+cells AS (
+    UNPIVOT value_rows ON COLUMNS(*) INTO NAME label VALUE cell
+)
+SELECT CAST(substr(label, 2) AS INTEGER) AS year,
+       cell,
+       CAST(count(*) AS BIGINT) AS n_cells
+FROM cells
+WHERE cell IS NOT NULL
+  AND NOT regexp_full_match(regexp_replace(cell, '^\s+|\s+$', '', 'g'),
+                            '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+GROUP BY 1, 2
+"""
+
+SURVEY_REPEATED_ROWS_SQL = """
+WITH whole_rows AS (
+    SELECT *, count(*) AS copies FROM portfolio_survey GROUP BY ALL
+)
+SELECT country_code, counterpart_country_code, indicator_code, sector_code,
+       counterpart_sector_code, attribute,
+       CAST(sum(copies) AS BIGINT) AS n_rows,
+       CAST(count(*) AS BIGINT) AS n_distinct
+FROM whole_rows
+GROUP BY country_code, counterpart_country_code, indicator_code, sector_code,
+         counterpart_sector_code, attribute
+HAVING sum(copies) > 1
+"""
+
+SURVEY_HEADERS_SQL = r"""
+WITH raw AS (
+    SELECT CAST(column_index AS INTEGER) AS position, column_name AS raw_name
+    FROM duckdb_columns()
+    WHERE table_name = 'portfolio_survey'
+),
+cleaned AS (
+    SELECT position, raw_name,
+           trim(regexp_replace(lower(raw_name), '[^\pL\pN]+', '_', 'g'), '_') AS base
+    FROM raw
+),
+prefixed AS (
+    SELECT position, raw_name,
+           CASE WHEN regexp_matches(base, '^[0-9]') THEN 'x' || base ELSE base END AS name
+    FROM cleaned
+)
+SELECT position, raw_name,
+       CASE WHEN row_number() OVER (PARTITION BY name ORDER BY position) = 1 THEN name
+            ELSE name || '_' || CAST(row_number() OVER (PARTITION BY name ORDER BY position) AS VARCHAR)
+       END AS clean_name
+FROM prefixed
+"""

@@ -135,3 +135,35 @@ def whatif_outflows(whatif: DataFrame, mover: str = MOVER, other: str = OTHER) -
             sum_or_zero(F.when(F.col("issuer") != other, F.col("holding"))).alias("inside_holding"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the overlay, with the default mover and host.
+
+HOST_SELF_DISTANCE_SQL = """
+SELECT 'CHE' AS host,
+       CASE WHEN count(DISTINCT distw) > 1 THEN error('CHE has more than one internal distance')
+            ELSE min(distw) / 1000.0 END AS dist
+FROM gravity_pairs
+WHERE year >= 2002 AND iso3_o = 'CHE' AND iso3_d = 'CHE'
+"""
+
+RELOCATED_DISTANCES_SQL = """
+WITH g AS (
+    SELECT year, iso3_o AS investor, iso3_d AS issuer, distw / 1000.0 AS dist
+    FROM gravity_pairs
+    WHERE year >= 2002 AND (iso3_o = 'CHE' OR iso3_d = 'CHE')
+),
+s AS (
+    SELECT min(distw) / 1000.0 AS self_dist
+    FROM gravity_pairs
+    WHERE year >= 2002 AND iso3_o = 'CHE' AND iso3_d = 'CHE'
+)
+SELECT CASE WHEN investor = 'CHE' AND issuer = 'NZL' THEN 'CHE'
+            WHEN investor = 'CHE' THEN 'NZL' ELSE investor END AS investor,
+       CASE WHEN investor = 'NZL' AND issuer = 'CHE' THEN 'CHE'
+            WHEN issuer = 'CHE' THEN 'NZL' ELSE issuer END AS issuer,
+       year,
+       CASE WHEN (investor, issuer) IN (('NZL', 'CHE'), ('CHE', 'NZL'), ('CHE', 'CHE'))
+            THEN (SELECT self_dist FROM s) ELSE dist END AS dist_new
+FROM g
+"""
