@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows: int | None = None) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The count runs a job, so pass tables that are cheap to count: read from
-    files, or small by construction.
+    ``rows`` is a known upper bound on the row count (such as the count of the
+    table ``df`` was filtered from); without it the rows are counted, which
+    runs a job, so pass tables that are cheap to count.
     """
-    n = df.limit(max_rows + 1).count()
+    n = rows if rows is not None else df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
@@ -33,7 +34,9 @@ def override_expr(name: Column, overrides: dict[str, str]) -> Column:
     return expr if expr is not None else F.lit(None).cast("string")
 
 
-def pattern_matches(names: DataFrame, name_col: str, dictionary: DataFrame) -> DataFrame:
+def pattern_matches(
+    names: DataFrame, name_col: str, dictionary: DataFrame, dictionary_rows: int | None = None
+) -> DataFrame:
     """Per distinct name: ``n_matches`` distinct ISO3 codes whose pattern matches, and the
     single match ``pattern_iso3`` (NULL when none or several match).
 
@@ -44,7 +47,8 @@ def pattern_matches(names: DataFrame, name_col: str, dictionary: DataFrame) -> D
     patterns = broadcast_if_small(
         dictionary.where(F.col("name_pattern").isNotNull() & F.col("iso3").isNotNull()).select(
             F.col("iso3").alias("_iso3"), F.concat(F.lit("(?iu)"), F.col("name_pattern")).alias("_pattern")
-        )
+        ),
+        rows=dictionary_rows,
     )
     distinct_names = names.select(F.col(name_col).alias("_name")).distinct()
     hits = distinct_names.join(patterns, F.regexp_like(F.col("_name"), F.col("_pattern")), "left")
@@ -59,11 +63,15 @@ def pattern_matches(names: DataFrame, name_col: str, dictionary: DataFrame) -> D
 
 
 def resolve_names(
-    names: DataFrame, name_col: str, dictionary: DataFrame, overrides: dict[str, str]
+    names: DataFrame,
+    name_col: str,
+    dictionary: DataFrame,
+    overrides: dict[str, str],
+    dictionary_rows: int | None = None,
 ) -> DataFrame:
     """Per distinct name: ``resolved`` ISO3 (override first, else the single pattern match)
     and ``n_matches``."""
-    matched = pattern_matches(names, name_col, dictionary)
+    matched = pattern_matches(names, name_col, dictionary, dictionary_rows)
     return matched.select(
         name_col,
         F.coalesce(override_expr(F.col(name_col), overrides), F.col("pattern_iso3")).alias("resolved"),
@@ -72,11 +80,18 @@ def resolve_names(
 
 
 def bucket_by_membership(
-    df: DataFrame, key: str, members: DataFrame, member_col: str, out: str, other: str = "OTH"
+    df: DataFrame,
+    key: str,
+    members: DataFrame,
+    member_col: str,
+    out: str,
+    other: str = "OTH",
+    member_rows: int | None = None,
 ) -> DataFrame:
     """Adds ``out``: ``key`` when it is in ``members``, else ``other`` (NULL keys too)."""
     member_set = broadcast_if_small(
-        members.where(F.col(member_col).isNotNull()).select(F.col(member_col).alias("_member")).distinct()
+        members.where(F.col(member_col).isNotNull()).select(F.col(member_col).alias("_member")).distinct(),
+        rows=member_rows,
     )
     return (
         df.join(member_set, df[key] == member_set["_member"], "left")

@@ -15,9 +15,14 @@ ROLE_NAME_OVERRIDES = {"Kosovo": "KOS", "Netherlands Antilles": "ANT"}
 EXTRA_MEMBERS = ("CUW", "SXM")
 
 
-def resolved_roles(roles: DataFrame, economies: DataFrame, overrides: dict[str, str] = ROLE_NAME_OVERRIDES) -> DataFrame:
+def resolved_roles(
+    roles: DataFrame,
+    economies: DataFrame,
+    overrides: dict[str, str] = ROLE_NAME_OVERRIDES,
+    economies_rows: int | None = None,
+) -> DataFrame:
     """Role rows with ``iso3`` (NULL when no single ISO3 matches) and ``n_matches``."""
-    names = resolve_names(roles, "country", economies, overrides)
+    names = resolve_names(roles, "country", economies, overrides, economies_rows)
     return roles.join(names, "country", "left").select(
         "country", "type", "market", F.col("resolved").alias("iso3"), "n_matches"
     )
@@ -31,10 +36,11 @@ def country_groups(
     haven_market: str = "tax haven",
     extras: tuple[str, ...] = EXTRA_MEMBERS,
     overrides: dict[str, str] = ROLE_NAME_OVERRIDES,
+    economies_rows: int | None = None,
 ) -> DataFrame:
     """Distinct (grp, iso3) for grp in issuer, investor, tax_haven."""
     spark: SparkSession = roles.sparkSession
-    named = resolved_roles(roles, economies, overrides).where(F.col("iso3").isNotNull())
+    named = resolved_roles(roles, economies, overrides, economies_rows).where(F.col("iso3").isNotNull())
     grp = (
         named.select(
             F.explode(

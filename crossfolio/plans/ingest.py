@@ -72,17 +72,23 @@ def survey_economies(survey: DataFrame) -> DataFrame:
 
 
 def country_crosswalk(
-    survey: DataFrame, economies: DataFrame, overrides: dict[str, str] = SURVEY_NAME_OVERRIDES
+    survey: DataFrame,
+    economies: DataFrame,
+    overrides: dict[str, str] = SURVEY_NAME_OVERRIDES,
+    economies_rows: int | None = None,
 ) -> DataFrame:
     """Every (code, name) of the survey with its ISO3 by code, by name, and the chosen one.
 
     The name wins over the code, as names are the more specific spelling.
+    ``economies_rows`` is the dictionary's row count, when already known.
     """
+    if economies_rows is None:
+        economies_rows = economies.count()
     pairs = survey_economies(survey)
     by_code = broadcast_if_small(
-        economies.select(F.col("imf_code").alias("_code"), F.col("iso3").alias("iso3_by_code"))
+        economies.select(F.col("imf_code").alias("_code"), F.col("iso3").alias("iso3_by_code")), rows=economies_rows
     )
-    names = resolve_names(pairs, "country", economies, overrides).select(
+    names = resolve_names(pairs, "country", economies, overrides, economies_rows).select(
         "country", F.col("resolved").alias("iso3_by_name")
     )
     return (
@@ -147,17 +153,19 @@ def build_holdings(
     crosswalk: DataFrame,
     years: Iterable[int] | None = None,
     where: Column | None = None,
+    crosswalk_rows: int | None = None,
 ) -> DataFrame:
     """Long holdings: one row per Value survey row and year whose cell is a number.
 
     ``years`` limits the year columns read and ``where`` filters survey rows on
     their identifying columns before the reshape; both reach the Parquet scan.
-    Repeated survey rows each give their own rows.
+    Repeated survey rows each give their own rows. ``crosswalk_rows``, when
+    known, bounds the code map for the broadcast decision.
     """
     rows = survey.where(F.col("attribute") == "Value")
     if where is not None:
         rows = rows.where(where)
-    codes = broadcast_if_small(code_map(crosswalk))
+    codes = broadcast_if_small(code_map(crosswalk), rows=crosswalk_rows)
     reporter = codes.select(F.col("imf_code").alias("_rc"), F.col("iso3").alias("country_iso3"))
     counterpart = codes.select(F.col("imf_code").alias("_cc"), F.col("iso3").alias("counterpart_iso3"))
     ids = [

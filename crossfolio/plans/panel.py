@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossfolio.functions.numeric import sum_or_zero
-from crossfolio.operators.lookups import bucket_by_membership
+from crossfolio.operators.lookups import broadcast_if_small, bucket_by_membership
 from crossfolio.plans.groups import members
 
 DEBT_INDICATOR = "I_A_D_T_T_BP6_USD"
@@ -45,10 +45,13 @@ def bilateral_holdings(
     sector: str = "T",
     counterpart_sector: str = "T",
     other: str = OTHER,
+    group_rows: int | None = None,
 ) -> DataFrame:
     """Total holdings per (investor, issuer, year), non-members pooled as ``other``.
 
     Unresolved issuers are dropped; an unresolved investor becomes ``other``.
+    ``group_rows``, the row count of ``groups`` when known, bounds both member
+    sets for the broadcast decision.
     """
     kept = holdings.where(
         F.col("year").between(first_year, last_year)
@@ -57,16 +60,32 @@ def bilateral_holdings(
         & (F.col("counterpart_sector") == counterpart_sector)
         & F.col("counterpart_iso3").isNotNull()
     )
-    kept = bucket_by_membership(kept, "country_iso3", members(groups, "investor"), "iso3", "investor", other)
-    kept = bucket_by_membership(kept, "counterpart_iso3", members(groups, "issuer"), "iso3", "issuer", other)
+    if group_rows is None:
+        group_rows = groups.count()
+    kept = bucket_by_membership(
+        kept, "country_iso3", members(groups, "investor"), "iso3", "investor", other, group_rows
+    )
+    kept = bucket_by_membership(
+        kept, "counterpart_iso3", members(groups, "issuer"), "iso3", "issuer", other, group_rows
+    )
     return kept.groupBy("investor", "issuer", "year").agg(sum_or_zero("holding").alias("holding"))
 
 
-def merged_panel(bilateral: DataFrame, gravity: DataFrame, fx: DataFrame) -> DataFrame:
-    """Bilateral holdings with pair covariates and the issuer's year-end rate."""
-    rates = fx.where(F.col("issuer").isNotNull()).select("issuer", "year", "fx", "currency")
+def merged_panel(bilateral: DataFrame, gravity: DataFrame, fx: DataFrame, fx_rows: int | None = None) -> DataFrame:
+    """Bilateral holdings with pair covariates and the issuer's year-end rate.
+
+    The bilateral table comes out of its aggregation hash-partitioned on
+    (investor, issuer, year), the gravity join keys, so a sort-merge join
+    shuffles only the gravity side (countries squared times years, whatever
+    the survey's size). The rate table (currencies times years) is broadcast
+    after its size is checked.
+    """
+    keys = ["investor", "issuer", "year"]
+    rates = broadcast_if_small(
+        fx.where(F.col("issuer").isNotNull()).select("issuer", "year", "fx", "currency"), rows=fx_rows
+    )
     return (
-        bilateral.join(gravity, ["investor", "issuer", "year"], "left")
+        bilateral.join(gravity, keys, "left")
         .join(rates, ["issuer", "year"], "left")
         .select(*PANEL_COLUMNS)
     )

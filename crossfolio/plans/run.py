@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crossfolio.plans import covariates, groups, implied, ingest, model, panel, shares, whatif
+from crossfolio.session import materialize
 from crossfolio.sources.sink import write_table
 from crossfolio.sources.tables import Inputs
 
@@ -65,7 +66,7 @@ def full_analysis_run(
     holdings = ingest_survey(spark, inputs, out_dir)
     gravity = write_gravity(inputs, out_dir)
     fx = write_fx(inputs, out_dir)
-    country_groups = groups.country_groups(inputs.country_roles(), inputs.economies())
+    country_groups = materialize(groups.country_groups(inputs.country_roles(), inputs.economies()))
 
     bilateral = panel.bilateral_holdings(holdings, country_groups)
     merged = write_table(panel.merged_panel(bilateral, gravity, fx), table_path(out_dir, "panel"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,11 +42,16 @@ def tables_dir(spark: SparkSession, root: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Writes ``df`` to the checkpoint folder and cuts its lineage.
+    """Writes ``df`` as Parquet below the checkpoint folder and reads it back.
 
     Used where one small intermediate table feeds several passes (the
     regression moments, the residual pass and the scoring), so that the
-    survey scan and its aggregation run once and survive executor loss.
+    survey scan and its aggregation run once and survive executor loss. One
+    job writes the table; unlike an eager ``checkpoint()`` of an unpersisted
+    DataFrame, the plan is not computed a second time for the write. Each
+    call writes a new folder, so concurrent jobs never share one.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/stages/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -7,6 +7,7 @@
 """
 
 from crossfolio.sources.sink import read_built, write_table
+from crossfolio.sources.stata import read_stata
 from crossfolio.sources.survey import read_survey, read_survey_csv, survey_columns
 from crossfolio.sources.tables import Inputs, read_csv_table
 
@@ -14,6 +15,7 @@ __all__ = [
     "Inputs",
     "read_built",
     "read_csv_table",
+    "read_stata",
     "read_survey",
     "read_survey_csv",
     "survey_columns",

@@ -1,0 +1,31 @@
+"""Folders of Stata files, read in parallel: one task per file.
+
+Spark has no Stata reader, so each file arrives whole through the
+``binaryFile`` source (a file is one row, at most 2 GiB) and a pandas worker
+decodes it inside the task. Dates stay numbers (``convert_dates=False``), so
+quarter indexes keep the form the rate build expects. The worker imports
+everything it needs, since executors need not have this package installed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+def read_stata(spark: SparkSession, path: str, schema: T.StructType, glob: str = "*.dta") -> DataFrame:
+    """Rows of every Stata file under ``path``, with the columns of ``schema``."""
+    columns = [f.name for f in schema.fields]
+
+    def decode(batches):
+        import io
+
+        import pandas as pd
+
+        for batch in batches:
+            for content in batch["content"]:
+                frame = pd.read_stata(io.BytesIO(content), convert_dates=False, columns=columns)
+                yield frame[columns]
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("content")
+    return files.mapInPandas(decode, schema)

@@ -1,12 +1,13 @@
 """One study folder's tables, built on demand and shared within a job.
 
 A ``Study`` holds the lazily built DataFrames of one input folder, so a job
-that needs, say, the share panel and the fit builds the panel once. Two kinds
-of intermediate are materialised to the checkpoint folder: the country
-crosswalk (small, and it must be counted before it is broadcast) and the share
-panels (small, and read by every regression pass and every scoring).
-Everything upstream of the share panel is one lazy plan, so filters and
-column pruning reach the survey scan.
+that needs, say, the share panel and the fit builds the panel once. Small
+intermediates that are read more than once are materialised to the
+checkpoint folder: the country crosswalk and the country groups (counted
+before they are broadcast) and the share panels (read by every regression
+pass and every scoring). The plan from the survey scan to
+the bilateral aggregation is one lazy plan, so filters and column pruning
+reach the scan.
 """
 
 from __future__ import annotations
@@ -41,15 +42,23 @@ class Study:
     def economies(self) -> DataFrame:
         return self.inputs.economies()
 
+    @cached_property
+    def economies_rows(self) -> int:
+        return self.economies.count()
+
     # ingest -----------------------------------------------------------
     @cached_property
     def crosswalk(self) -> DataFrame:
-        return materialize(ingest.country_crosswalk(self.survey, self.economies))
+        return materialize(ingest.country_crosswalk(self.survey, self.economies, economies_rows=self.economies_rows))
+
+    @cached_property
+    def crosswalk_rows(self) -> int:
+        return self.crosswalk.count()
 
     @cached_property
     def holdings(self) -> DataFrame:
         """All long holdings (every indicator, sector and year)."""
-        return ingest.build_holdings(self.survey, self.crosswalk)
+        return ingest.build_holdings(self.survey, self.crosswalk, crosswalk_rows=self.crosswalk_rows)
 
     @cached_property
     def analysed_holdings(self) -> DataFrame:
@@ -60,11 +69,20 @@ class Study:
         reshape, so the scan skips the rest.
         """
         years = range(panel.FIRST_YEAR, panel.LAST_YEAR + 1)
-        return ingest.build_holdings(self.survey, self.crosswalk, years=years, where=panel.holdings_filter())
+        return ingest.build_holdings(
+            self.survey, self.crosswalk, years=years, where=panel.holdings_filter(), crosswalk_rows=self.crosswalk_rows
+        )
 
     @cached_property
     def groups(self) -> DataFrame:
-        return groups.country_groups(self.inputs.country_roles(), self.economies)
+        """The country groups, materialised: both member joins and the haven filter read them."""
+        return materialize(
+            groups.country_groups(self.inputs.country_roles(), self.economies, economies_rows=self.economies_rows)
+        )
+
+    @cached_property
+    def group_rows(self) -> int:
+        return self.groups.count()
 
     # covariates -------------------------------------------------------
     @cached_property
@@ -78,7 +96,7 @@ class Study:
     # panel ------------------------------------------------------------
     @cached_property
     def bilateral(self) -> DataFrame:
-        return panel.bilateral_holdings(self.analysed_holdings, self.groups)
+        return panel.bilateral_holdings(self.analysed_holdings, self.groups, group_rows=self.group_rows)
 
     @cached_property
     def panel(self) -> DataFrame:
