@@ -7,7 +7,9 @@ from crossfolio.study import Study
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, scan metadata in full."""
+    df.createOrReplaceTempView("plan_under_test")
+    return df.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM plan_under_test").first()[0]
 
 
 def test_survey_filters_and_columns_reach_the_scan(spark, tiny_root):
@@ -15,7 +17,8 @@ def test_survey_filters_and_columns_reach_the_scan(spark, tiny_root):
     text = plan_text(study.analysed_holdings)
     assert "EqualTo(indicator_code,I_A_D_T_T_BP6_USD)" in text
     assert "EqualTo(attribute,Value)" in text
-    scan_schema = text[text.index("ReadSchema: struct<"):].split(">", 1)[0]
+    survey_scan = text[text.index("PushedFilters: [IsNotNull(attribute)"):]
+    scan_schema = survey_scan[survey_scan.index("ReadSchema: struct<"):].split(">", 1)[0]
     assert "x2002" in scan_schema and "x2019" in scan_schema
     assert "x2001" not in scan_schema and "x2020" not in scan_schema
     assert "country_name" not in scan_schema and "indicator_name" not in scan_schema
@@ -41,8 +44,8 @@ def test_name_patterns_join_only_distinct_names(spark, tiny_root):
 def test_windows_are_partitioned(spark, tiny_root):
     study = Study(spark, tiny_root)
     text = plan_text(shares.portfolio_shares(study.panel))
-    windows = [line for line in text.splitlines() if "Window [" in line]
-    assert windows and all("[investor" in line for line in windows)
+    windows = [line for line in text.splitlines() if line.startswith("Arguments:") and "windowspecdefinition" in line]
+    assert windows and all("windowspecdefinition(investor" in line for line in windows)
 
 
 def test_results_do_not_depend_on_partition_count(spark, tiny_root):
