@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 # digits with an optional fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
-_TRIM_PATTERN = r"^\s+|\s+$"
+# White space trimmed from both ends of a cell.
+_WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def _col(c: Column | str) -> Column:
@@ -40,7 +41,7 @@ def safe_ln(c: Column | str) -> Column:
 
 def trimmed(c: Column | str) -> Column:
     """Removes leading and trailing white space (spaces, tabs, newlines)."""
-    return F.regexp_replace(_col(c), _TRIM_PATTERN, "")
+    return F.btrim(_col(c), F.lit(_WHITE_SPACE))
 
 
 def is_number_text(c: Column | str) -> Column:
@@ -49,7 +50,11 @@ def is_number_text(c: Column | str) -> Column:
 
 
 def parse_number(c: Column | str) -> Column:
-    """The number a text cell holds, NULL for anything else (C, -, n.a., blank)."""
+    """The number a text cell holds, NULL for anything else (C, -, n.a., blank).
+
+    A matching text always casts, so NULL here means exactly "not a number":
+    filter on the parsed value instead of matching the pattern twice.
+    """
     t = trimmed(c)
     return F.when(t.rlike(NUMBER_PATTERN), t.cast("double"))
 

@@ -75,7 +75,7 @@ def fx_unmapped_currencies(fx: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the builds above, over the raw tables as views.
+# DuckDB SQL stating the same results as the builds above, over the raw tables as views.
 
 GRAVITY_SQL = """
 SELECT year,

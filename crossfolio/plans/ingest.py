@@ -184,7 +184,7 @@ def build_holdings(
         .select(*ids, *year_cols)
     )
     long = unpivot_periods(resolved, ids, prefix="x", period_col="year", value_col="cell", periods=years)
-    return long.where(is_number_text(F.col("cell"))).select(
+    return long.select(
         "country_iso3",
         "counterpart_iso3",
         "country_code",
@@ -194,7 +194,7 @@ def build_holdings(
         F.col("counterpart_sector_code").alias("counterpart_sector"),
         "year",
         parse_number(F.col("cell")).alias("holding"),
-    )
+    ).where(F.col("holding").isNotNull())
 
 
 def indicator_catalog(survey: DataFrame) -> DataFrame:
@@ -221,11 +221,11 @@ def survey_cell_audit(survey: DataFrame) -> DataFrame:
 def survey_repeated_rows(survey: DataFrame, keys: list[str] = SURVEY_KEYS) -> DataFrame:
     """Identifying-key groups with more than one row: their size and distinct whole rows.
 
-    One shuffle: rows are hash-partitioned on the keys once, and both the
-    whole-row and the key aggregation reuse that partitioning.
+    Two aggregations, each folding rows inside tasks before it shuffles:
+    first per whole row (spread by a hash of every column, so one key with
+    many rows is not sent to one task), then per key over the per-row counts.
     """
-    whole = survey.columns
-    per_row = survey.repartition(*keys).groupBy(*whole).agg(F.count(F.lit(1)).alias("_copies"))
+    per_row = survey.groupBy(*survey.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         per_row.groupBy(*keys)
         .agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
@@ -246,7 +246,7 @@ def header_map(spark: SparkSession, raw_names: list[str]) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-# Reference SQL (DuckDB) for the survey profiles and checks, over the raw
+# DuckDB SQL stating the same results as the survey profiles and checks, over the raw
 # survey as a view.
 
 INDICATOR_CATALOG_SQL = """

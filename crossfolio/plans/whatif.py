@@ -137,7 +137,7 @@ def whatif_outflows(whatif: DataFrame, mover: str = MOVER, other: str = OTHER) -
     )
 
 
-# Reference SQL (DuckDB) for the overlay, with the default mover and host.
+# DuckDB SQL stating the same overlay, with the default mover and host.
 
 HOST_SELF_DISTANCE_SQL = """
 SELECT 'CHE' AS host,

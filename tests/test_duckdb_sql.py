@@ -1,4 +1,4 @@
-"""Spark jobs against their DuckDB reference SQL, on the smallest and the odd tables."""
+"""Spark jobs against DuckDB SQL stating the same results, on the smallest and the odd tables."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ def duck(root: str):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,sql,keys", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, sql, keys):
+def test_matches_duckdb_sql(spark, folder, name, sql, keys):
     from tests.conftest import data_dir
 
     root = f"{data_dir()}/{folder}"
