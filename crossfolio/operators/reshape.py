@@ -32,16 +32,22 @@ def unpivot_periods(
     """One row per input row and period column: ``id_cols``, ``period_col`` (int), ``value_col``.
 
     The period is the column name after the prefix; a name that is not a
-    whole number gives a NULL period. NULL cells are kept.
+    whole number gives a NULL period. NULL cells are kept. Labels are mapped
+    to periods by a map literal built from the column names, so no text is
+    parsed per row.
     """
     cols = period_columns(df, prefix, periods)
     if not cols:
         raise ValueError(f"no column starts with {prefix!r}")
     long = df.unpivot(id_cols, cols, "_label", value_col)
-    label_digits = F.regexp_replace(F.col("_label"), f"^(?i){prefix}", "")
+    label_to_period = []
+    for c in cols:
+        digits = c[len(prefix):]
+        period = int(digits) if digits.isdigit() and len(digits) <= 9 else None
+        label_to_period += [F.lit(c), F.lit(period).cast("int")]
     return long.select(
         *id_cols,
-        F.when(label_digits.rlike("^[0-9]{1,9}$"), label_digits.cast("int")).alias(period_col),
+        F.try_element_at(F.create_map(*label_to_period), F.col("_label")).alias(period_col),
         value_col,
     )
 

@@ -7,7 +7,7 @@ what its own query returns.
 
 Table folders below ``out_dir``:
 
-``holdings`` (partitioned by year), ``crosswalk``, ``indicator_catalog``,
+``holdings``, ``crosswalk``, ``indicator_catalog``,
 ``gravity``, ``fx``, ``panel``, ``shares``, ``coefficients``, ``fit_stats``,
 ``implied_fx``, ``whatif_holdings``, ``whatif_inflows``, ``whatif_outflows``.
 """
@@ -38,9 +38,7 @@ def ingest_survey(spark: SparkSession, inputs: Inputs, out_dir: str) -> DataFram
     )
     write_table(ingest.indicator_catalog(survey), table_path(out_dir, "indicator_catalog"))
     ingest.check_code_conflicts(crosswalk)
-    return write_table(
-        ingest.build_holdings(survey, crosswalk), table_path(out_dir, "holdings"), partition_by=["year"]
-    )
+    return write_table(ingest.build_holdings(survey, crosswalk), table_path(out_dir, "holdings"))
 
 
 def write_gravity(inputs: Inputs, out_dir: str) -> DataFrame:
