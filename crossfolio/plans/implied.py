@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossfolio.functions.numeric import safe_div
+from crossfolio.operators.lookups import broadcast_if_small
 from crossfolio.plans.panel import OTHER
 
 IMPLIED_WEALTH_COLUMNS = [
@@ -30,6 +31,7 @@ IMPLIED_WEALTH_COLUMNS = [
 ]
 IMPLIED_FX_COLUMNS = ["investor", "issuer", "year", "holding", "fx", "pred_holding", "demand", "pred_demand", "pred_fx"]
 SUMMARY_COLUMNS = ["issuer", "year", "fx", "pred_fx", "demand", "pred_demand"]
+CURRENCY_SUMMARY_COLUMNS = ["currency", "year", "n_issuers", "fx", "pred_fx", "demand", "pred_demand"]
 
 
 def implied_wealth(predicted: DataFrame) -> DataFrame:
@@ -98,6 +100,37 @@ def implied_fx_summary(wealth: DataFrame, other: str = OTHER) -> DataFrame:
     return agg.select("issuer", "year", F.col("_fx_mean").alias("fx"), _pred_fx().alias("pred_fx"), "demand", "pred_demand")
 
 
+def implied_fx_by_currency(summary: DataFrame, fx: DataFrame, fx_rows: int | None = None) -> DataFrame:
+    """One row per currency and year: the rate implied by demand for every issuer using it.
+
+    Several countries share a currency (EUR, USD, XOF and others), so a rate
+    per issuer answers a question the currency market never asks. Here the
+    year-end rate is scaled by predicted over actual demand summed over the
+    issuers using the currency. ``summary`` is the issuer-year table of
+    :func:`implied_fx_summary` (issuers times years rows, whatever the
+    survey's size) and ``fx`` the year-end rate table; its issuer-currency
+    rows (currencies times countries times years) are broadcast after their
+    size is checked. An issuer listed under two currencies counts in both;
+    issuers with no currency (such as ``OTH``) are left out.
+    """
+    users = broadcast_if_small(
+        fx.where(F.col("issuer").isNotNull()).select("issuer", "year", "currency").distinct(), rows=fx_rows
+    )
+    agg = (
+        summary.join(users, ["issuer", "year"])
+        .groupBy("currency", "year")
+        .agg(
+            F.count(F.lit(1)).alias("n_issuers"),
+            F.when(F.count("fx") == F.count(F.lit(1)), F.avg("fx")).alias("_fx_mean"),
+            F.sum("demand").alias("demand"),
+            F.sum("pred_demand").alias("pred_demand"),
+        )
+    )
+    return agg.select(
+        "currency", "year", "n_issuers", F.col("_fx_mean").alias("fx"), _pred_fx().alias("pred_fx"), "demand", "pred_demand"
+    )
+
+
 def overweight_investor_years(wealth: DataFrame, shares: DataFrame) -> DataFrame:
     """Investor-years whose predicted inside shares sum above 1."""
     over = wealth.where(F.col("pred_inside_share") > 1).select("investor", "year", "pred_inside_share").distinct()

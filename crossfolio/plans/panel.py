@@ -16,7 +16,9 @@ from crossfolio.functions.numeric import sum_or_zero
 from crossfolio.operators.lookups import broadcast_if_small, bucket_by_membership
 from crossfolio.plans.groups import members
 
+# Survey indicator codes: total debt-security assets and total equity assets, in US dollars.
 DEBT_INDICATOR = "I_A_D_T_T_BP6_USD"
+EQUITY_INDICATOR = "I_A_E_T_T_BP6_USD"
 OTHER = "OTH"
 FIRST_YEAR = 2002
 LAST_YEAR = 2019

@@ -133,6 +133,11 @@ def panel_missing_covariates(spark: SparkSession, root: str) -> DataFrame:
     return panel.panel_missing_covariates(Study(spark, root).panel)
 
 
+def bilateral_equity_holdings(spark: SparkSession, root: str) -> DataFrame:
+    """Equity holdings per investor, issuer and year, non-members as OTH."""
+    return Study(spark, root, indicator=panel.EQUITY_INDICATOR).bilateral
+
+
 def investor_year_totals(spark: SparkSession, root: str) -> DataFrame:
     """Wealth, inside total and issuer rows per investor-year."""
     return shares.investor_year_totals(Study(spark, root).bilateral)
@@ -195,6 +200,11 @@ def share_regression_coefficients(spark: SparkSession, root: str) -> DataFrame:
     return write_table(fit.coefficients(spark), run.table_path(tables_dir(spark, root), "coefficients"))
 
 
+def equity_share_regression_coefficients(spark: SparkSession, root: str) -> DataFrame:
+    """Term inference of the share regression fitted on equity holdings."""
+    return Study(spark, root, indicator=panel.EQUITY_INDICATOR).fit().coefficients(spark)
+
+
 def share_regression_fit_stats(spark: SparkSession, root: str) -> DataFrame:
     """Sample size, rank, sigma, R squared, F test and residual five numbers."""
     study = Study(spark, root)
@@ -242,6 +252,12 @@ def implied_fx_outside_base(spark: SparkSession, root: str) -> DataFrame:
     return implied.implied_fx_summary(Study(spark, root).implied_wealth("outside"))
 
 
+def implied_fx_by_currency(spark: SparkSession, root: str) -> DataFrame:
+    """Actual and implied rate, demand and predicted demand per currency and year."""
+    study = Study(spark, root)
+    return implied.implied_fx_by_currency(implied.implied_fx_summary(study.implied_wealth()), study.fx)
+
+
 def overweight_investor_years(spark: SparkSession, root: str) -> DataFrame:
     """Investor-years whose predicted inside shares sum above 1."""
     study = Study(spark, root)

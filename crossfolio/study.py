@@ -8,6 +8,9 @@ before they are broadcast) and the share panels (read by every regression
 pass and every scoring). The plan from the survey scan to
 the bilateral aggregation is one lazy plan, so filters and column pruning
 reach the scan.
+
+``indicator`` picks the survey indicator analysed: total debt securities by
+default, or total equity for the same pipeline over equity holdings.
 """
 
 from __future__ import annotations
@@ -25,9 +28,17 @@ from crossfolio.sources.tables import Inputs
 class Study:
     """Lazily built tables of the study under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, mover: str = whatif.MOVER, host: str = whatif.HOST):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        mover: str = whatif.MOVER,
+        host: str = whatif.HOST,
+        indicator: str = panel.DEBT_INDICATOR,
+    ):
         self.spark = spark
         self.inputs = Inputs(spark, root)
+        self.indicator = indicator
         self.mover = mover
         self.host = host
         self._shares: dict[str, DataFrame] = {}
@@ -70,7 +81,11 @@ class Study:
         """
         years = range(panel.FIRST_YEAR, panel.LAST_YEAR + 1)
         return ingest.build_holdings(
-            self.survey, self.crosswalk, years=years, where=panel.holdings_filter(), crosswalk_rows=self.crosswalk_rows
+            self.survey,
+            self.crosswalk,
+            years=years,
+            where=panel.holdings_filter(self.indicator),
+            crosswalk_rows=self.crosswalk_rows,
         )
 
     @cached_property
@@ -96,7 +111,9 @@ class Study:
     # panel ------------------------------------------------------------
     @cached_property
     def bilateral(self) -> DataFrame:
-        return panel.bilateral_holdings(self.analysed_holdings, self.groups, group_rows=self.group_rows)
+        return panel.bilateral_holdings(
+            self.analysed_holdings, self.groups, indicator=self.indicator, group_rows=self.group_rows
+        )
 
     @cached_property
     def panel(self) -> DataFrame:

@@ -146,7 +146,11 @@ def groups(t) -> pd.DataFrame:
     return pd.DataFrame(sorted(rows), columns=["grp", "iso3"])
 
 
-def bilateral(t, h=None) -> pd.DataFrame:
+DEBT = "I_A_D_T_T_BP6_USD"
+EQUITY = "I_A_E_T_T_BP6_USD"
+
+
+def bilateral(t, h=None, indicator: str = DEBT) -> pd.DataFrame:
     h = holdings(t) if h is None else h
     g = groups(t)
     inv = set(g.loc[g.grp == "investor", "iso3"])
@@ -154,7 +158,7 @@ def bilateral(t, h=None) -> pd.DataFrame:
     k = h[
         (h.year >= 2002)
         & (h.year <= 2019)
-        & (h.indicator == "I_A_D_T_T_BP6_USD")
+        & (h.indicator == indicator)
         & (h.sector == "T")
         & (h.counterpart_sector == "T")
         & h.counterpart_iso3.notna()
@@ -201,8 +205,8 @@ def fx(t) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["year", "fx", "currency", "issuer"])
 
 
-def panel(t) -> pd.DataFrame:
-    b = bilateral(t)
+def panel(t, h=None, indicator: str = DEBT) -> pd.DataFrame:
+    b = bilateral(t, h, indicator)
     p = b.merge(gravity(t), on=["investor", "issuer", "year"], how="left")
     f = fx(t)
     f = f[f.issuer.notna()]
@@ -373,3 +377,22 @@ def whatif(s: pd.DataFrame, g: pd.DataFrame, fit, mover="NZL", host="CHE") -> pd
     m["pred_share"] = [None if missing(p) else math.exp(p) * b for p, b in zip(m.pred_ln_shares, m.base_share)]
     m["pred_holding"] = [None if missing(p) else p * w for p, w in zip(m.pred_share, m.wealth)]
     return m
+
+
+def fx_by_currency(summary: pd.DataFrame, t) -> pd.DataFrame:
+    """Issuer-year rates and demands summed per currency, one issuer at a time."""
+    users = fx(t)
+    users = users[users.issuer.notna()][["issuer", "year", "currency"]].drop_duplicates()
+    acc: dict = {}
+    for rec in summary.to_dict("records"):
+        for cur in users[(users.issuer == rec["issuer"]) & (users.year == rec["year"])].currency:
+            acc.setdefault((cur, rec["year"]), []).append(rec)
+    rows = []
+    for (cur, year), recs in acc.items():
+        fxs = [r["fx"] for r in recs]
+        fx_mean = None if any(missing(v) for v in fxs) else float(np.mean(fxs))
+        demand = sum(r["demand"] for r in recs)
+        pred_demand = sum(r["pred_demand"] for r in recs)
+        pred_fx = None if (demand == 0 or fx_mean is None) else fx_mean / demand * pred_demand
+        rows.append((cur, year, len(recs), fx_mean, pred_fx, demand, pred_demand))
+    return pd.DataFrame(rows, columns=["currency", "year", "n_issuers", "fx", "pred_fx", "demand", "pred_demand"])
