@@ -19,6 +19,9 @@ from crossfolio.operators.reshape import dummy_encode
 TARGET = "ln_shares"
 REGRESSORS = ["dist", "comlang", "gdp", "gdp_cap"]
 EFFECTS = ["investor", "year"]
+# The gravity specification with issuer effects as well: each issuer's fixed
+# attraction is absorbed, and the pair covariates are identified within issuers.
+EFFECTS_WITH_ISSUER = ["investor", "year", "issuer"]
 KEYS = ["investor", "issuer", "year"]
 QUANTILE_PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
 
@@ -67,9 +70,14 @@ def investor_year_dummies(shares: DataFrame) -> DataFrame:
     return out
 
 
-def fit_share_regression(shares: DataFrame) -> OlsFit:
-    """Fits the share regression; effect levels are those of the whole share table."""
-    return fit_fixed_effects(shares, TARGET, REGRESSORS, EFFECTS, in_sample())
+def fit_share_regression(shares: DataFrame, effects: list[str] = EFFECTS) -> OlsFit:
+    """Fits the share regression; effect levels are those of the whole share table.
+
+    The moments are summed per cell of ``effects``; with the issuer among them
+    a cell is one investor-issuer-year, so there are at most as many cells as
+    rows in the share panel, a number set by the study's country lists.
+    """
+    return fit_fixed_effects(shares, TARGET, REGRESSORS, effects, in_sample())
 
 
 def fitted_log_shares(shares: DataFrame, fit: OlsFit) -> DataFrame:

@@ -258,15 +258,15 @@ def sample_mask(s: pd.DataFrame) -> np.ndarray:
     return m
 
 
-def ols(s: pd.DataFrame):
+def ols(s: pd.DataFrame, effects=("investor", "year")):
     """Dense-matrix fit with sequential alias detection by rank."""
-    inv_levels = sorted(s.investor.unique())
-    yr_levels = sorted(s.year.unique())
     smp = s[sample_mask(s)]
     cols = [np.ones(len(smp))] + [smp[c].astype(float).values for c in REGRESSORS]
-    cols += [(smp.investor.values == lv).astype(float) for lv in inv_levels]
-    cols += [(smp.year.values == lv).astype(float) for lv in yr_levels]
-    terms = ["(Intercept)"] + REGRESSORS + [f"investor_{lv}" for lv in inv_levels] + [f"year_{lv}" for lv in yr_levels]
+    terms = ["(Intercept)"] + REGRESSORS
+    for e in effects:
+        for lv in sorted(s[e].dropna().unique()):
+            cols.append((smp[e].values == lv).astype(float))
+            terms.append(f"{e}_{lv}")
     x_all = np.column_stack(cols)
     y = smp.ln_shares.astype(float).values
     kept = []

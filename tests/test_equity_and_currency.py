@@ -70,3 +70,20 @@ def test_equity_exact_fit_has_no_standard_errors(spark, tables):
         if e is not None:
             assert math.isclose(g, e, rel_tol=1e-6, abs_tol=1e-6), (term, g, e)
         assert got[term]["std_error"] is None, term
+
+
+def test_share_regression_with_issuer_effects(spark, tables):
+    s = B.shares(B.panel(tables["t"], tables["h"]))
+    fit = B.ols(s, ("investor", "year", "issuer"))
+    assert any(t.startswith("issuer_") and fit["estimate"][t] is not None for t in fit["terms"])
+    rows = Q.share_regression_with_issuer_effects(spark, tables["root"]).collect()
+    assert [r["term"] for r in rows] == fit["terms"]
+    for r in rows:
+        e, g = fit["estimate"][r["term"]], r["estimate"]
+        assert (e is None) == (g is None), r["term"]
+        if e is not None:
+            assert math.isclose(g, e, rel_tol=1e-6, abs_tol=1e-6), (r["term"], g, e)
+            se = fit["std_error"][r["term"]]
+            assert (r["std_error"] is None) == (se is None or se == 0), r["term"]
+            if r["std_error"] is not None:
+                assert math.isclose(r["std_error"], se, rel_tol=1e-6), r["term"]
