@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossfolio.functions.numeric import safe_div
-from crossfolio.operators.lookups import broadcast_if_small
 from crossfolio.plans.panel import OTHER
 
 IMPLIED_WEALTH_COLUMNS = [
@@ -100,22 +99,21 @@ def implied_fx_summary(wealth: DataFrame, other: str = OTHER) -> DataFrame:
     return agg.select("issuer", "year", F.col("_fx_mean").alias("fx"), _pred_fx().alias("pred_fx"), "demand", "pred_demand")
 
 
-def implied_fx_by_currency(summary: DataFrame, fx: DataFrame, fx_rows: int | None = None) -> DataFrame:
+def implied_fx_by_currency(summary: DataFrame, currencies: DataFrame) -> DataFrame:
     """One row per currency and year: the rate implied by demand for every issuer using it.
 
     Several countries share a currency (EUR, USD, XOF and others), so a rate
     per issuer answers a question the currency market never asks. Here the
     year-end rate is scaled by predicted over actual demand summed over the
     issuers using the currency. ``summary`` is the issuer-year table of
-    :func:`implied_fx_summary` (issuers times years rows, whatever the
-    survey's size) and ``fx`` the year-end rate table; its issuer-currency
-    rows (currencies times countries times years) are broadcast after their
-    size is checked. An issuer listed under two currencies counts in both;
-    issuers with no currency (such as ``OTH``) are left out.
+    :func:`implied_fx_summary` and ``currencies`` gives (issuer, year,
+    currency) rows, such as those of the share panel. Both sides have at most
+    issuers times years rows (times currencies per issuer) whatever the
+    survey's size, so the join is a small one that adaptive execution
+    broadcasts from measured sizes. An issuer listed under two currencies
+    counts in both; issuers with no currency (such as ``OTH``) are left out.
     """
-    users = broadcast_if_small(
-        fx.where(F.col("issuer").isNotNull()).select("issuer", "year", "currency").distinct(), rows=fx_rows
-    )
+    users = currencies.where(F.col("currency").isNotNull()).select("issuer", "year", "currency").distinct()
     agg = (
         summary.join(users, ["issuer", "year"])
         .groupBy("currency", "year")

@@ -260,7 +260,7 @@ def implied_fx_outside_base(spark: SparkSession, root: str) -> DataFrame:
 def implied_fx_by_currency(spark: SparkSession, root: str) -> DataFrame:
     """Actual and implied rate, demand and predicted demand per currency and year."""
     study = Study(spark, root)
-    return implied.implied_fx_by_currency(implied.implied_fx_summary(study.implied_wealth()), study.fx)
+    return implied.implied_fx_by_currency(implied.implied_fx_summary(study.implied_wealth()), study.shares())
 
 
 def overweight_investor_years(spark: SparkSession, root: str) -> DataFrame:
