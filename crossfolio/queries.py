@@ -257,6 +257,11 @@ def implied_fx_outside_base(spark: SparkSession, root: str) -> DataFrame:
     return implied.implied_fx_summary(Study(spark, root).implied_wealth("outside"))
 
 
+def equity_implied_fx_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Actual and implied rate per issuer-year, with demand and shares taken from equity holdings."""
+    return implied.implied_fx_summary(Study(spark, root, indicator=panel.EQUITY_INDICATOR).implied_wealth())
+
+
 def implied_fx_by_currency(spark: SparkSession, root: str) -> DataFrame:
     """Actual and implied rate, demand and predicted demand per currency and year."""
     study = Study(spark, root)

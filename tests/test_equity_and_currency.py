@@ -87,3 +87,15 @@ def test_share_regression_with_issuer_effects(spark, tables):
             assert (r["std_error"] is None) == (se is None or se == 0), r["term"]
             if r["std_error"] is not None:
                 assert math.isclose(r["std_error"], se, rel_tol=1e-6), r["term"]
+
+
+def test_equity_implied_fx_summary(spark):
+    from tests.conftest import data_dir
+
+    root = f"{data_dir()}/sf0.01"
+    t = B.load(root)
+    s = B.shares(B.panel(t, B.holdings(t, B.crosswalk(t)), B.EQUITY))
+    exp = B.fx_summary(B.implied(s, B.ols(s)))
+    assert exp.pred_fx.notna().any()
+    cols = ["issuer", "year", "fx", "pred_fx", "demand", "pred_demand"]
+    assert_frames_match(Q.equity_implied_fx_summary(spark, root), exp, cols[:2], cols, rel=1e-6, abs_tol=1e-6)
