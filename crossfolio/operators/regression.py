@@ -67,6 +67,8 @@ class OlsFit:
     rss: float
     tss: float
     effect_terms: dict[str, dict] = field(default_factory=dict)
+    kept: list[str] = field(default_factory=list)
+    bread: np.ndarray | None = None  # (X'X)^-1 over the kept terms, in their order
 
     @property
     def df_residual(self) -> int:
@@ -271,9 +273,67 @@ def fit_fixed_effects(
         rss=rss,
         tss=tss,
         effect_terms=effect_terms,
+        kept=[terms[j] for j in kept],
+        bread=_matmul(_matmul(transform, xtx_inv), transform.T),
     )
 
 
+def clustered_inference(spark: SparkSession, panel: DataFrame, fit: OlsFit, in_sample: Column, cluster: str) -> DataFrame:
+    """Term inference of ``fit`` with standard errors clustered by the effect ``cluster``.
+
+    The covariance is the sandwich (X'X)^-1 M (X'X)^-1, where M sums over
+    clusters the outer product of each cluster's score X_g' e_g, scaled by
+    G/(G-1) * (N-1)/(N-K) for G clusters; t tests use G-1 degrees of freedom.
+    Rows of one effect cell share their dummy columns, so a cluster's score is
+    assembled from per-cell sums of the residual and of residual times each
+    regressor: one aggregation over the sample rows, one row per cell to the
+    driver, as for the fit itself.
+    """
+    if cluster not in fit.effects:
+        raise ValueError(f"cluster {cluster!r} is not one of the fit's effects {fit.effects}")
+    resid = F.col(fit.target) - fit.predict()
+    sums = [F.sum(resid).alias("_e")] + [
+        F.sum(F.col(r) * resid).alias(f"_xe{i}") for i, r in enumerate(fit.regressors)
+    ]
+    cells = panel.where(in_sample).groupBy(*fit.effects).agg(*sums).collect()
+    if len(cells) > MAX_CELLS:
+        raise ValueError(f"{len(cells)} effect cells exceed the moment limit of {MAX_CELLS}")
+    index = {t: i for i, t in enumerate(fit.kept)}
+    scores: dict = {}
+    for row in cells:
+        score = scores.setdefault(row[cluster], np.zeros(len(fit.kept)))
+        e = row["_e"] or 0.0
+        if INTERCEPT in index:
+            score[index[INTERCEPT]] += e
+        for i, r in enumerate(fit.regressors):
+            if r in index:
+                score[index[r]] += row[f"_xe{i}"] or 0.0
+        for effect in fit.effects:
+            term = fit.effect_terms[effect].get(row[effect])
+            if term in index:
+                score[index[term]] += e
+    n_clusters = len(scores)
+    rows = []
+    if n_clusters > 1 and fit.df_residual > 0:
+        meat = np.zeros((len(fit.kept), len(fit.kept)))
+        for score in scores.values():
+            meat += np.multiply.outer(score, score)
+        factor = n_clusters / (n_clusters - 1) * (fit.n_obs - 1) / fit.df_residual
+        cov = factor * _matmul(_matmul(fit.bread, meat), fit.bread)
+    else:
+        cov = None
+    for t in fit.terms:
+        est, se, tv, pv = fit.estimate[t], None, None, None
+        if est is not None and cov is not None:
+            var = cov[index[t], index[t]]
+            if var > 0 and math.isfinite(var):
+                se = math.sqrt(var)
+                tv = est / se
+                pv = t_two_sided(tv, n_clusters - 1)
+        rows.append((t, est, se, tv, pv))
+    return spark.createDataFrame(rows, COEFFICIENT_SCHEMA)
+
+
 # The driver-side algebra uses element-wise NumPy only. These matrices have
 # one row per term (about a hundred), and threaded BLAS calls next to a busy
 # Spark JVM can stall for minutes on a shared machine.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crossfolio.operators.quantiles import approx_quantiles, exact_quantiles
-from crossfolio.operators.regression import OlsFit, fit_fixed_effects
+from crossfolio.operators.regression import OlsFit, clustered_inference, fit_fixed_effects
 from crossfolio.operators.reshape import dummy_encode
 
 TARGET = "ln_shares"
@@ -80,6 +80,15 @@ def fit_share_regression(shares: DataFrame, effects: list[str] = EFFECTS) -> Ols
     return fit_fixed_effects(shares, TARGET, REGRESSORS, effects, in_sample())
 
 
+def clustered_coefficients(spark: SparkSession, shares: DataFrame, fit: OlsFit, cluster: str = "investor") -> DataFrame:
+    """Term inference with standard errors clustered by ``cluster`` (investor by default).
+
+    An investor's rows share unobserved shocks across issuers and years, which
+    the classical standard errors take as independent.
+    """
+    return clustered_inference(spark, shares, fit, in_sample(), cluster)
+
+
 def fitted_log_shares(shares: DataFrame, fit: OlsFit) -> DataFrame:
     """Sample rows with the fitted log ratio and the residual."""
     pred = fit.predict()

@@ -200,6 +200,12 @@ def share_regression_coefficients(spark: SparkSession, root: str) -> DataFrame:
     return write_table(fit.coefficients(spark), run.table_path(tables_dir(spark, root), "coefficients"))
 
 
+def share_regression_clustered_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Term inference of the share regression with standard errors clustered by investor."""
+    study = Study(spark, root)
+    return model.clustered_coefficients(spark, study.shares(), study.fit())
+
+
 def share_regression_with_issuer_effects(spark: SparkSession, root: str) -> DataFrame:
     """Term inference of the share regression with issuer effects added."""
     return model.fit_share_regression(Study(spark, root).shares(), model.EFFECTS_WITH_ISSUER).coefficients(spark)

@@ -295,9 +295,29 @@ def ols(s: pd.DataFrame, effects=("investor", "year")):
         "rss": rss,
         "tss": float(((y - y.mean()) ** 2).sum()),
         "resid": resid,
+        "x": x,
+        "kept_terms": [terms[j] for j in kept],
+        "sample": smp,
     }
 
 
+def clustered_se(fit, cluster: str) -> dict:
+    """Cluster-robust standard errors from the dense design, one cluster at a time."""
+    x, e = fit["x"], fit["resid"]
+    groups = fit["sample"][cluster].values
+    labels = sorted(set(groups))
+    meat = np.zeros((x.shape[1], x.shape[1]))
+    for g in labels:
+        m = groups == g
+        score = x[m].T @ e[m]
+        meat += np.outer(score, score)
+    bread = np.linalg.inv(x.T @ x)
+    n, k = x.shape
+    factor = len(labels) / (len(labels) - 1) * (n - 1) / (n - k)
+    cov = factor * bread @ meat @ bread
+    return {t: float(math.sqrt(cov[i, i])) for i, t in enumerate(fit["kept_terms"])}
+
+
 def predict(s: pd.DataFrame, fit) -> np.ndarray:
     e = {t: (v if v is not None else 0.0) for t, v in fit["estimate"].items()}
     out = []

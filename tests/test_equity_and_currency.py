@@ -99,3 +99,24 @@ def test_equity_implied_fx_summary(spark):
     assert exp.pred_fx.notna().any()
     cols = ["issuer", "year", "fx", "pred_fx", "demand", "pred_demand"]
     assert_frames_match(Q.equity_implied_fx_summary(spark, root), exp, cols[:2], cols, rel=1e-6, abs_tol=1e-6)
+
+
+def test_share_regression_clustered_errors(spark, tables):
+    s = B.shares(B.panel(tables["t"], tables["h"]))
+    fit = B.ols(s)
+    exp_se = B.clustered_se(fit, "investor")
+    rows = Q.share_regression_clustered_errors(spark, tables["root"]).collect()
+    assert [r["term"] for r in rows] == fit["terms"]
+    checked = 0
+    for r in rows:
+        e = fit["estimate"][r["term"]]
+        assert (e is None) == (r["estimate"] is None), r["term"]
+        if e is None:
+            assert r["std_error"] is None
+            continue
+        assert math.isclose(r["estimate"], e, rel_tol=1e-6, abs_tol=1e-6), r["term"]
+        se = exp_se[r["term"]]
+        if se > 1e-9 * max(1.0, abs(e)):
+            assert math.isclose(r["std_error"], se, rel_tol=1e-5), (r["term"], r["std_error"], se)
+            checked += 1
+    assert checked >= 5
