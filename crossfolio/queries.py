@@ -304,6 +304,11 @@ def whatif_holdings(spark: SparkSession, root: str) -> DataFrame:
     return Study(spark, root).whatif
 
 
+def whatif_equity_holdings(spark: SparkSession, root: str) -> DataFrame:
+    """The mover's equity rows rescored with relocated distances by the equity fit."""
+    return Study(spark, root, indicator=panel.EQUITY_INDICATOR).whatif
+
+
 def whatif_inflows(spark: SparkSession, root: str) -> DataFrame:
     """Predicted and actual holdings in the mover per year."""
     return whatif.whatif_inflows(Study(spark, root).whatif)

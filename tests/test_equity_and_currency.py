@@ -120,3 +120,16 @@ def test_share_regression_clustered_errors(spark, tables):
             assert math.isclose(r["std_error"], se, rel_tol=1e-5), (r["term"], r["std_error"], se)
             checked += 1
     assert checked >= 5
+
+
+def test_whatif_equity_holdings(spark):
+    from tests.conftest import data_dir
+
+    root = f"{data_dir()}/sf0.01"
+    t = B.load(root)
+    s = B.shares(B.panel(t, B.holdings(t, B.crosswalk(t)), B.EQUITY))
+    exp = B.whatif(s, B.gravity(t), B.ols(s))
+    assert len(exp) > 0
+    cols = ["investor", "issuer", "year", "holding", "wealth", "base", "base_share", "dist", "pred_ln_shares",
+            "pred_share", "pred_holding"]
+    assert_frames_match(Q.whatif_equity_holdings(spark, root), exp, cols[:3], cols, rel=1e-6, abs_tol=1e-9)
