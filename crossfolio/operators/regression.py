@@ -153,6 +153,42 @@ def fit_fixed_effects(
     are aliased. ``panel`` is read three times (levels and means, moments,
     nothing else), so pass a materialised table.
     """
+    levels, means, cells = _cell_moments(panel, target, regressors, effects, in_sample, [])
+    return _solve(cells, target, regressors, effects, levels, means, alias_tolerance)
+
+
+def fit_fixed_effects_by(
+    panel: DataFrame,
+    target: str,
+    regressors: list[str],
+    effects: list[str],
+    in_sample: Column,
+    by: str,
+    alias_tolerance: float = ALIAS_TOLERANCE,
+) -> dict:
+    """One fit per value of ``by``, from a single pass of cell moments.
+
+    The moments are summed per cell of ``effects`` and ``by``; each group's
+    cells are then solved on their own, so a fit per year costs the same
+    Spark work as one fit. Effect levels are those of the whole ``panel``;
+    levels absent from a group are aliased in its fit. Groups whose sample
+    is empty get no fit.
+    """
+    levels, means, cells = _cell_moments(panel, target, regressors, effects, in_sample, [by])
+    groups: dict = {}
+    for row in cells:
+        groups.setdefault(row[by], []).append(row)
+    return {
+        value: _solve(rows, target, regressors, effects, levels, means, alias_tolerance)
+        for value, rows in sorted(groups.items(), key=lambda item: (item[0] is None, item[0]))
+        if value is not None and sum(r["_n"] for r in rows) > 0
+    }
+
+
+def _cell_moments(
+    panel: DataFrame, target: str, regressors: list[str], effects: list[str], in_sample: Column, extra: list[str]
+):
+    """Effect levels, sample means and the centred cross-products per cell of ``effects`` and ``extra``."""
     first = _cell_levels(panel, effects, in_sample, regressors, target)
     if len(first) > MAX_CELLS:
         raise ValueError(f"{len(first)} effect cells exceed the moment limit of {MAX_CELLS}")
@@ -170,7 +206,17 @@ def fit_fixed_effects(
         products.append(F.sum(z[a]).alias(f"_z{a}"))
         for b in range(a, k + 1):
             products.append(F.sum(z[a] * z[b]).alias(f"_z{a}_{b}"))
-    cells = panel.where(in_sample).groupBy(*effects).agg(F.count(F.lit(1)).alias("_n"), *products).collect()
+    keys = list(effects) + [c for c in extra if c not in effects]
+    cells = panel.where(in_sample).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *products).collect()
+    if len(cells) > MAX_CELLS:
+        raise ValueError(f"{len(cells)} effect cells exceed the moment limit of {MAX_CELLS}")
+    return levels, means, cells
+
+
+def _solve(cells, target, regressors, effects, levels, means, alias_tolerance) -> OlsFit:
+    """The fit from cell moments centred on ``means`` (any constants: the intercept is mapped back)."""
+    k = len(regressors)
+    n_obs = int(sum(row["_n"] for row in cells))
 
     # Term order: intercept, regressors, then each effect's levels ascending.
     terms = [INTERCEPT] + list(regressors)
@@ -229,7 +275,10 @@ def fit_fixed_effects(
     xtx_inv = _spd_inverse(gram)
     beta_c = _matvec(xtx_inv, xty[kept])
     rss = max(yty - float(np.sum(beta_c * xty[kept])), 0.0)
-    tss = yty
+    # Total sum of squares about the sample's own mean; the centring constant
+    # is that mean for a single fit, and the whole sample's mean for a group.
+    y_sum = sum(float(row[f"_z{k}"] or 0.0) for row in cells)
+    tss = max(yty - y_sum * y_sum / n_obs, 0.0)
     df_res = n_obs - m
     sigma2 = rss / df_res if df_res > 0 else float("nan")
 

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crossfolio.operators.quantiles import approx_quantiles, exact_quantiles
-from crossfolio.operators.regression import OlsFit, clustered_inference, fit_fixed_effects
+from crossfolio.operators.regression import (
+    COEFFICIENT_SCHEMA,
+    INTERCEPT,
+    OlsFit,
+    clustered_inference,
+    fit_fixed_effects,
+    fit_fixed_effects_by,
+)
 from crossfolio.operators.reshape import dummy_encode
 
 TARGET = "ln_shares"
@@ -80,6 +87,31 @@ def fit_share_regression(shares: DataFrame, effects: list[str] = EFFECTS) -> Ols
     return fit_fixed_effects(shares, TARGET, REGRESSORS, effects, in_sample())
 
 
+BY_YEAR_SCHEMA = T.StructType(
+    [T.StructField("year", T.IntegerType())]
+    + list(COEFFICIENT_SCHEMA.fields)
+    + [T.StructField("n_obs", T.LongType()), T.StructField("rank", T.IntegerType())]
+)
+
+
+def share_regression_by_year(spark: SparkSession, shares: DataFrame) -> DataFrame:
+    """The share regression fitted within each year, with investor effects.
+
+    One row per year and core term (intercept and the pair covariates), to
+    follow how the distance and size elasticities move over time. All fits
+    come from one aggregation of moments per investor-year cell.
+    """
+    fits = fit_fixed_effects_by(shares, TARGET, REGRESSORS, ["investor"], in_sample(), "year")
+    rows = []
+    for year, fit in fits.items():
+        for term in [INTERCEPT] + REGRESSORS:
+            rows.append(
+                (int(year), term, fit.estimate[term], fit.std_error[term], fit.t_value[term], fit.p_value[term],
+                 fit.n_obs, fit.rank)
+            )
+    return spark.createDataFrame(rows, BY_YEAR_SCHEMA)
+
+
 def clustered_coefficients(spark: SparkSession, shares: DataFrame, fit: OlsFit, cluster: str = "investor") -> DataFrame:
     """Term inference with standard errors clustered by ``cluster`` (investor by default).
 

@@ -200,6 +200,11 @@ def share_regression_coefficients(spark: SparkSession, root: str) -> DataFrame:
     return write_table(fit.coefficients(spark), run.table_path(tables_dir(spark, root), "coefficients"))
 
 
+def share_regression_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """The share regression fitted within each year: core terms per year."""
+    return model.share_regression_by_year(spark, Study(spark, root).shares())
+
+
 def share_regression_clustered_errors(spark: SparkSession, root: str) -> DataFrame:
     """Term inference of the share regression with standard errors clustered by investor."""
     study = Study(spark, root)

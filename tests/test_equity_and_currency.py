@@ -133,3 +133,26 @@ def test_whatif_equity_holdings(spark):
     cols = ["investor", "issuer", "year", "holding", "wealth", "base", "base_share", "dist", "pred_ln_shares",
             "pred_share", "pred_holding"]
     assert_frames_match(Q.whatif_equity_holdings(spark, root), exp, cols[:3], cols, rel=1e-6, abs_tol=1e-9)
+
+
+def test_share_regression_by_year(spark):
+    from tests.conftest import data_dir
+
+    root = f"{data_dir()}/sf0.01"
+    t = B.load(root)
+    s = B.shares(B.panel(t, B.holdings(t, B.crosswalk(t))))
+    got = {(r["year"], r["term"]): r for r in Q.share_regression_by_year(spark, root).collect()}
+    years = sorted({y for y, _ in got})
+    assert len(years) > 1
+    for year in years:
+        part = s[s.year == year]
+        fit = B.ols(part, ("investor",))
+        for term in ["(Intercept)", "dist", "comlang", "gdp", "gdp_cap"]:
+            r = got[(year, term)]
+            assert r["n_obs"] == fit["n"] and r["rank"] == fit["rank"], year
+            e = fit["estimate"][term]
+            assert (e is None) == (r["estimate"] is None), (year, term)
+            if e is not None:
+                assert math.isclose(r["estimate"], e, rel_tol=1e-6, abs_tol=1e-6), (year, term, r["estimate"], e)
+                if fit["n"] > fit["rank"]:
+                    assert math.isclose(r["std_error"], fit["std_error"][term], rel_tol=1e-5), (year, term)
