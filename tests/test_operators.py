@@ -12,7 +12,7 @@ from crossfolio.functions.names import clean_names
 from crossfolio.operators.distributions import betainc, f_upper, t_two_sided
 from crossfolio.operators.lookups import bucket_by_membership, overlay, resolve_names
 from crossfolio.operators.quantiles import approx_quantiles, exact_quantiles
-from crossfolio.operators.regression import INTERCEPT, fit_fixed_effects
+from crossfolio.operators.regression import INTERCEPT, fit_fixed_effects, fit_fixed_effects_by
 from crossfolio.operators.reshape import dummy_encode, unpivot_periods
 
 
@@ -144,3 +144,34 @@ def test_dummy_encode_bucket_and_overlay(spark):
     o = overlay(df, patch, ["c"], "v", "new").orderBy("c").collect()
     assert sorted((r["c"], r["v"]) for r in o if r["c"]) == [("FRA", 2.0), ("USA", 9.0)]
     assert math.isclose([r["v"] for r in o if r["c"] is None][0], 3.0)
+
+
+def test_fits_by_group_match_separate_dense_fits(spark):
+    """Groups far from the pooled mean still get their own estimates, R squared and errors."""
+    rng = np.random.default_rng(11)
+    rows = []
+    for grp, shift in [(1, 0.0), (2, 50.0), (3, -20.0)]:
+        for i in range(60):
+            lvl = f"g{i % 4}"
+            x = rng.normal(5.0 + shift / 10, 1.0)
+            y = shift + 2.0 * x + {"g0": 0.0, "g1": 1.0, "g2": -1.0, "g3": 0.5}[lvl] + rng.normal(0, 0.3)
+            rows.append((grp, lvl, x, y))
+    rows.append((4, "g0", 1.0, 1.0))  # a group with one row: exactly fitted, no residual
+    df = spark.createDataFrame(rows, "grp int, g string, x double, y double")
+    fits = fit_fixed_effects_by(df, "y", ["x"], ["g"], F.lit(True), "grp")
+    assert sorted(fits) == [1, 2, 3, 4]
+    for grp in (1, 2, 3):
+        part = [r for r in rows if r[0] == grp]
+        levels = ["g0", "g1", "g2"]  # g3 is aliased as the last level
+        x = np.array([[1.0, r[2]] + [1.0 if r[1] == lv else 0.0 for lv in levels] for r in part])
+        y = np.array([r[3] for r in part])
+        beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+        resid = y - x @ beta
+        r2 = 1 - resid @ resid / ((y - y.mean()) @ (y - y.mean()))
+        fit = fits[grp]
+        assert fit.n_obs == 60 and fit.rank == 5
+        assert math.isclose(fit.estimate["x"], beta[1], rel_tol=1e-8)
+        assert math.isclose(fit.estimate[INTERCEPT], beta[0], rel_tol=1e-8, abs_tol=1e-8)
+        assert math.isclose(fit.summary()["r_squared"], r2, rel_tol=1e-8)
+        assert fit.estimate["g_g3"] is None
+    assert fits[4].n_obs == 1 and fits[4].std_error["x"] is None
