@@ -2,10 +2,10 @@
 
 The design is ``target ~ 1 + regressors + dummies(effect_1) + dummies(effect_2) ...``
 with one 0/1 column per level of every effect. Instead of building that dense
-matrix, the fit aggregates cross-products per cell of the effects (for the
-share regression: per investor and year). Only these moments reach the driver,
-one row per cell, so the driver's work depends on the number of levels, not
-on the number of rows.
+matrix, the fit sums the entries of its cross-product: totals over the sample,
+sums per level of each effect, and row counts per pair of levels of two
+effects. Only these sums reach the driver, at most one row per pair of levels
+whatever the number of rows and of effects.
 
 Terms are taken in order; a term that is a linear combination of the terms
 kept before it is *aliased*: it gets no estimate and counts as 0 when scoring.
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,12 +32,10 @@ from crossfolio.operators.distributions import f_upper, t_two_sided
 
 INTERCEPT = "(Intercept)"
 
-# A term is aliased when less than this fraction of its squared norm is left
-# after projecting out the terms before it.
-ALIAS_TOLERANCE = 1e-9
-
-# Largest number of effect cells whose moments are collected to the driver.
-MAX_CELLS = 2_000_000
+# A term is aliased when what is left of its squared norm, after projecting out
+# the terms before it, is no more than rounding leaves: this many units in the
+# last place for each term.
+ALIAS_ROUNDING = 512.0
 
 COEFFICIENT_SCHEMA = T.StructType(
     [
@@ -67,6 +66,7 @@ class OlsFit:
     rss: float
     tss: float
     effect_terms: dict[str, dict] = field(default_factory=dict)
+    sampled: dict[str, set] = field(default_factory=dict)  # levels with sample rows, by effect
     kept: list[str] = field(default_factory=list)
     bread: np.ndarray | None = None  # (X'X)^-1 over the kept terms, in their order
 
@@ -87,9 +87,9 @@ class OlsFit:
         return spark.createDataFrame(rows, COEFFICIENT_SCHEMA)
 
     def effect_value(self, effect: str) -> Column:
-        """The effect's coefficient for each row's level; NULL for a level not in the model."""
+        """The effect's coefficient for each row's level; NULL for a level without sample rows."""
         pairs = []
-        for level in self.levels[effect]:
+        for level in sorted(self.sampled[effect]):
             pairs += [F.lit(level), F.lit(self.coef(self.effect_terms[effect][level]))]
         if not pairs:
             return F.lit(None).cast("double")
@@ -128,15 +128,14 @@ class OlsFit:
         }
 
 
-def _cell_levels(panel: DataFrame, effects: list[str], in_sample: Column, regressors: list[str], target: str):
-    """First pass: per effect cell, the sample count and sums (for the means)."""
-    sums = [F.sum(F.when(in_sample, F.col(c))).alias(f"_s{i}") for i, c in enumerate(regressors + [target])]
-    rows = (
-        panel.groupBy(*effects)
-        .agg(F.sum(F.when(in_sample, 1).otherwise(0)).alias("_n"), *sums)
-        .collect()
-    )
-    return rows
+def _sums(df: DataFrame, keys: list[str], sets: list[list[str]], sums: list[Column]) -> dict[tuple, list]:
+    """The sums over each set of keys, in one pass; rows by the set they belong to."""
+    marks = [F.grouping(k).alias(f"_all_{k}") for k in keys]
+    found: dict[tuple, list] = {tuple(s): [] for s in sets}
+    grouped = df.groupingSets([[F.col(k) for k in s] for s in sets], *[F.col(k) for k in keys])
+    for row in grouped.agg(*marks, *sums).collect():
+        found[tuple(k for k in keys if not row[f"_all_{k}"])].append(row)
+    return found
 
 
 def fit_fixed_effects(
@@ -145,7 +144,6 @@ def fit_fixed_effects(
     regressors: list[str],
     effects: list[str],
     in_sample: Column,
-    alias_tolerance: float = ALIAS_TOLERANCE,
 ) -> OlsFit:
     """Fits OLS on the rows of ``panel`` where ``in_sample`` holds.
 
@@ -153,8 +151,8 @@ def fit_fixed_effects(
     are aliased. ``panel`` is read three times (levels and means, moments,
     nothing else), so pass a materialised table.
     """
-    levels, means, cells = _cell_moments(panel, target, regressors, effects, in_sample, [])
-    return _solve(cells, target, regressors, effects, levels, means, alias_tolerance)
+    levels, means, moments = _moments(panel, target, regressors, effects, in_sample, [])
+    return _solve(moments, target, regressors, effects, levels, means)
 
 
 def fit_fixed_effects_by(
@@ -164,59 +162,61 @@ def fit_fixed_effects_by(
     effects: list[str],
     in_sample: Column,
     by: str,
-    alias_tolerance: float = ALIAS_TOLERANCE,
 ) -> dict:
     """One fit per value of ``by``, from a single pass of cell moments.
 
-    The moments are summed per cell of ``effects`` and ``by``; each group's
-    cells are then solved on their own, so a fit per year costs the same
-    Spark work as one fit. Effect levels are those of the whole ``panel``;
-    levels absent from a group are aliased in its fit. Groups whose sample
-    is empty get no fit.
+    The moments are summed for each value of ``by`` apart, so a fit per year
+    costs the same Spark work as one fit. Effect levels are those of the whole
+    ``panel``; levels absent from a group are aliased in its fit. Groups whose
+    sample is empty get no fit.
     """
-    levels, means, cells = _cell_moments(panel, target, regressors, effects, in_sample, [by])
+    levels, means, moments = _moments(panel, target, regressors, effects, in_sample, [by])
     groups: dict = {}
-    for row in cells:
-        groups.setdefault(row[by], []).append(row)
+    for keys, rows in moments.items():
+        for row in rows:
+            groups.setdefault(row[by], {k: [] for k in moments})[keys].append(row)
     return {
-        value: _solve(rows, target, regressors, effects, levels, means, alias_tolerance)
-        for value, rows in sorted(groups.items(), key=lambda item: (item[0] is None, item[0]))
-        if value is not None and sum(r["_n"] for r in rows) > 0
+        value: _solve(own, target, regressors, effects, levels, means)
+        for value, own in sorted((item for item in groups.items() if item[0] is not None), key=lambda item: item[0])
     }
 
 
-def _cell_moments(
-    panel: DataFrame, target: str, regressors: list[str], effects: list[str], in_sample: Column, extra: list[str]
-):
-    """Effect levels, sample means and the centred cross-products per cell of ``effects`` and ``extra``."""
-    first = _cell_levels(panel, effects, in_sample, regressors, target)
-    if len(first) > MAX_CELLS:
-        raise ValueError(f"{len(first)} effect cells exceed the moment limit of {MAX_CELLS}")
-    levels: dict[str, list] = {e: sorted({r[e] for r in first if r[e] is not None}) for e in effects}
-    n_obs = int(sum(r["_n"] for r in first))
-    k = len(regressors)
-    if n_obs == 0:
+def _moments(
+    panel: DataFrame, target: str, regressors: list[str], effects: list[str], in_sample: Column, by: list[str]
+) -> tuple[dict[str, list], list[float], dict[tuple, list]]:
+    """Effect levels, sample means and centred sums, apart for each value of ``by``.
+
+    The sums are over the sample, over each effect's levels and over the pairs
+    of levels of two effects; keyed by the effects that they are apart for.
+    """
+    columns = regressors + [target]
+    sums = [F.sum(F.when(in_sample, F.col(c))).alias(f"_s{i}") for i, c in enumerate(columns)]
+    count = F.count(F.when(in_sample, 1)).alias("_n")
+    first = _sums(panel, effects, [[]] + [[e] for e in effects], [count, *sums])
+    levels = {e: sorted(r[e] for r in first[(e,)] if r[e] is not None) for e in effects}
+    total = first[()][0] if first[()] else None
+    if total is None or total["_n"] == 0:
         raise ValueError("the estimation sample is empty")
-    means = [sum((r[f"_s{i}"] or 0.0) for r in first) / n_obs for i in range(k + 1)]
+    means = [(total[f"_s{i}"] or 0.0) / total["_n"] for i in range(len(columns))]
 
-    # Second pass: centred cross-products per effect cell, over sample rows.
-    z = [F.col(c) - F.lit(means[i]) for i, c in enumerate(regressors + [target])]
-    products = []
-    for a in range(k + 1):
+    z = [F.col(c) - F.lit(mean) for c, mean in zip(columns, means)]
+    products = [F.count(F.lit(1)).alias("_n")]
+    for a in range(len(z)):
         products.append(F.sum(z[a]).alias(f"_z{a}"))
-        for b in range(a, k + 1):
+        for b in range(a, len(z)):
             products.append(F.sum(z[a] * z[b]).alias(f"_z{a}_{b}"))
-    keys = list(effects) + [c for c in extra if c not in effects]
-    cells = panel.where(in_sample).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *products).collect()
-    if len(cells) > MAX_CELLS:
-        raise ValueError(f"{len(cells)} effect cells exceed the moment limit of {MAX_CELLS}")
-    return levels, means, cells
+    keys = list(effects) + [c for c in by if c not in effects]
+    sets = [()] + [(e,) for e in effects] + list(combinations(effects, 2))
+    whole = {s: tuple(k for k in keys if k in s or k in by) for s in sets}
+    found = _sums(panel.where(in_sample), keys, [list(s) for s in dict.fromkeys(whole.values())], products)
+    return levels, means, {s: found[whole[s]] for s in sets}
 
 
-def _solve(cells, target, regressors, effects, levels, means, alias_tolerance) -> OlsFit:
-    """The fit from cell moments centred on ``means`` (any constants: the intercept is mapped back)."""
+def _solve(moments, target, regressors, effects, levels, means) -> OlsFit:
+    """The fit from sums centred on ``means`` (any constants: the intercept is mapped back)."""
     k = len(regressors)
-    n_obs = int(sum(row["_n"] for row in cells))
+    total = moments[()][0]
+    n_obs = int(total["_n"])
 
     # Term order: intercept, regressors, then each effect's levels ascending.
     terms = [INTERCEPT] + list(regressors)
@@ -230,31 +230,26 @@ def _solve(cells, target, regressors, effects, levels, means, alias_tolerance) -
     p = len(terms)
     xtx = np.zeros((p, p))
     xty = np.zeros(p)
-    yty = 0.0
-    for row in cells:
-        n = float(row["_n"])
-        s = [row[f"_z{a}"] for a in range(k + 1)]  # sums of centred x and y
-        ss = {(a, b): row[f"_z{a}_{b}"] for a in range(k + 1) for b in range(a, k + 1)}
-        # core block (index 0 = intercept, 1..k = regressors)
-        xtx[0, 0] += n
-        for a in range(k):
-            xtx[0, a + 1] += s[a]
-            for b in range(a, k):
-                xtx[a + 1, b + 1] += ss[(a, b)]
-            xty[a + 1] += ss[(a, k)]
-        xty[0] += s[k]
-        yty += ss[(k, k)]
-        cols = [index[effect_terms[e][row[e]]] for e in effects]
-        for ci, c in enumerate(cols):
-            xtx[c, c] += n
-            xtx[0, c] += n
+    # Core block: index 0 is the intercept, 1..k are the regressors.
+    xtx[0, 0], xty[0], yty = n_obs, total[f"_z{k}"], total[f"_z{k}_{k}"]
+    for a in range(k):
+        xtx[0, a + 1] = total[f"_z{a}"]
+        xty[a + 1] = total[f"_z{a}_{k}"]
+        for b in range(a, k):
+            xtx[a + 1, b + 1] = total[f"_z{a}_{b}"]
+    sampled: dict[str, set] = {e: set() for e in effects}
+    for e in effects:
+        for row in moments[(e,)]:
+            c = index[effect_terms[e][row[e]]]
+            sampled[e].add(row[e])
+            xtx[c, c] = xtx[0, c] = row["_n"]
             for a in range(k):
-                xtx[a + 1, c] += s[a]
-            xty[c] += s[k]
-            for c2 in cols[ci + 1:]:
-                xtx[c, c2] += n
-                xtx[c2, c] += n
-    # Core and core-effect blocks were filled above the diagonal only.
+                xtx[a + 1, c] = row[f"_z{a}"]
+            xty[c] = row[f"_z{k}"]
+    for one, other in combinations(effects, 2):
+        for row in moments[(one, other)]:
+            xtx[index[effect_terms[one][row[one]]], index[effect_terms[other][row[other]]]] = row["_n"]
+    # All blocks were filled above the diagonal only.
     xtx = np.triu(xtx) + np.triu(xtx, 1).T
 
     # Sequential alias detection: eliminate kept terms in order; a term whose
@@ -262,9 +257,10 @@ def _solve(cells, target, regressors, effects, levels, means, alias_tolerance) -
     work = xtx.copy()
     norms = np.diag(xtx).copy()
     kept: list[int] = []
+    tolerance = ALIAS_ROUNDING * p * np.finfo(float).eps
     for j in range(p):
         pivot = work[j, j]
-        if norms[j] <= 0.0 or pivot <= alias_tolerance * norms[j]:
+        if norms[j] <= 0.0 or pivot <= tolerance * norms[j]:
             continue
         kept.append(j)
         if j + 1 < p:
@@ -277,7 +273,7 @@ def _solve(cells, target, regressors, effects, levels, means, alias_tolerance) -
     rss = max(yty - float(np.sum(beta_c * xty[kept])), 0.0)
     # Total sum of squares about the sample's own mean; the centring constant
     # is that mean for a single fit, and the whole sample's mean for a group.
-    y_sum = sum(float(row[f"_z{k}"] or 0.0) for row in cells)
+    y_sum = float(total[f"_z{k}"])
     tss = max(yty - y_sum * y_sum / n_obs, 0.0)
     df_res = n_obs - m
     sigma2 = rss / df_res if df_res > 0 else float("nan")
@@ -322,6 +318,7 @@ def _solve(cells, target, regressors, effects, levels, means, alias_tolerance) -
         rss=rss,
         tss=tss,
         effect_terms=effect_terms,
+        sampled=sampled,
         kept=[terms[j] for j in kept],
         bread=_matmul(_matmul(transform, xtx_inv), transform.T),
     )
@@ -333,10 +330,10 @@ def clustered_inference(spark: SparkSession, panel: DataFrame, fit: OlsFit, in_s
     The covariance is the sandwich (X'X)^-1 M (X'X)^-1, where M sums over
     clusters the outer product of each cluster's score X_g' e_g, scaled by
     G/(G-1) * (N-1)/(N-K) for G clusters; t tests use G-1 degrees of freedom.
-    Rows of one effect cell share their dummy columns, so a cluster's score is
-    assembled from per-cell sums of the residual and of residual times each
-    regressor: one aggregation over the sample rows, one row per cell to the
-    driver, as for the fit itself.
+    A cluster's score has the sums of the residual and of residual times each
+    regressor over the cluster, and of the residual over its rows of each level
+    of the other effects: one aggregation over the sample rows, with at most
+    one row per pair of levels to the driver, as for the fit itself.
     """
     if cluster not in fit.effects:
         raise ValueError(f"cluster {cluster!r} is not one of the fit's effects {fit.effects}")
@@ -344,23 +341,22 @@ def clustered_inference(spark: SparkSession, panel: DataFrame, fit: OlsFit, in_s
     sums = [F.sum(resid).alias("_e")] + [
         F.sum(F.col(r) * resid).alias(f"_xe{i}") for i, r in enumerate(fit.regressors)
     ]
-    cells = panel.where(in_sample).groupBy(*fit.effects).agg(*sums).collect()
-    if len(cells) > MAX_CELLS:
-        raise ValueError(f"{len(cells)} effect cells exceed the moment limit of {MAX_CELLS}")
+    others = [e for e in fit.effects if e != cluster]
+    sets = [[k for k in fit.effects if k in (cluster, e)] for e in [cluster, *others]]
+    found = _sums(panel.where(in_sample), fit.effects, sets, sums)
     index = {t: i for i, t in enumerate(fit.kept)}
     scores: dict = {}
-    for row in cells:
-        score = scores.setdefault(row[cluster], np.zeros(len(fit.kept)))
-        e = row["_e"] or 0.0
-        if INTERCEPT in index:
-            score[index[INTERCEPT]] += e
-        for i, r in enumerate(fit.regressors):
-            if r in index:
-                score[index[r]] += row[f"_xe{i}"] or 0.0
-        for effect in fit.effects:
-            term = fit.effect_terms[effect].get(row[effect])
+    for row in found[(cluster,)]:
+        score = scores[row[cluster]] = np.zeros(len(fit.kept))
+        parts = {INTERCEPT: "_e", fit.effect_terms[cluster][row[cluster]]: "_e"}
+        for term, part in (parts | {r: f"_xe{i}" for i, r in enumerate(fit.regressors)}).items():
+            if term in index:
+                score[index[term]] = row[part]
+    for e, keys in zip(others, sets[1:]):
+        for row in found[tuple(keys)]:
+            term = fit.effect_terms[e][row[e]]
             if term in index:
-                score[index[term]] += e
+                scores[row[cluster]][index[term]] = row["_e"]
     n_clusters = len(scores)
     rows = []
     if n_clusters > 1 and fit.df_residual > 0:

@@ -56,6 +56,8 @@ def in_sample() -> Column:
     cond = F.col("share_status") == "ok"
     for c in [TARGET] + REGRESSORS + KEYS:
         cond = cond & F.col(c).isNotNull()
+    for c in [TARGET] + REGRESSORS:
+        cond = cond & (F.abs(c) < float("inf"))  # NaN counts as larger
     return cond
 
 
@@ -78,12 +80,7 @@ def investor_year_dummies(shares: DataFrame) -> DataFrame:
 
 
 def fit_share_regression(shares: DataFrame, effects: list[str] = EFFECTS) -> OlsFit:
-    """Fits the share regression; effect levels are those of the whole share table.
-
-    The moments are summed per cell of ``effects``; with the issuer among them
-    a cell is one investor-issuer-year, so there are at most as many cells as
-    rows in the share panel, a number set by the study's country lists.
-    """
+    """Fits the share regression; effect levels are those of the whole share table."""
     return fit_fixed_effects(shares, TARGET, REGRESSORS, effects, in_sample())
 
 

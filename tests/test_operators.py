@@ -93,7 +93,7 @@ def test_ols_matches_dense_least_squares(spark):
     fitted = df.where("keep").select(fit.predict().alias("p"), "y").toPandas()
     assert np.allclose(np.sort(fitted.p.values), np.sort(x @ beta))
     scored = df.where(~F.col("keep")).select(fit.predict().alias("p")).first()
-    assert scored["p"] is not None  # aliased level counts as 0
+    assert scored["p"] is None  # nothing was learned about a level outside the sample
     unknown = spark.createDataFrame([("zz", 2000, 1.0, 1.0, 1.0)], "g string, t int, x1 double, x2 double, c double")
     assert unknown.select(fit.predict().alias("p")).first()["p"] is None
 
