@@ -2,10 +2,9 @@
 
 ``exact_quantiles`` gives the quantiles with linear interpolation between
 order statistics (position 1 + p(n - 1)) without sorting the column in one
-task: an approximate quantile sketch brackets each needed order statistic,
-one pass counts the values below each bracket, and only the distinct values
-inside the brackets, with their counts, reach the driver. Their number is
-about n / accuracy per bracket.
+task: a quantile sketch brackets each needed order statistic, a pass counts
+the values below and inside each bracket, and both are repeated inside the
+bracket until it holds few values. Only those reach the driver.
 
 ``approx_quantiles`` is the one-pass sketch alone, with exact end points.
 """
@@ -17,7 +16,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SKETCH_ACCURACY = 100_000
+SKETCH_ACCURACY = 10_000
+
+# Values of one bracket that are collected at most.
+FEW = 5_000
 
 
 def approx_quantiles(df: DataFrame, column: str, probs: list[float], accuracy: int = 10_000) -> dict[float, float | None]:
@@ -55,48 +57,38 @@ def exact_quantiles(
 
 
 def _order_statistics(data: DataFrame, n: int, lo: float, hi: float, ranks: list[int], accuracy: int) -> dict[int, float]:
-    """Values at 0-based ranks, found inside sketch brackets."""
-    found: dict[int, float] = {}
-    inner = [r for r in ranks if 0 < r < n - 1]
-    for r in ranks:
-        if r == 0:
-            found[r] = lo
-        elif r == n - 1:
-            found[r] = hi
-    margin = 3.0 / accuracy + 2.0 / n
-    while inner:
-        probs = []
-        for r in inner:
-            centre = r / n
-            probs += [max(0.0, centre - margin), min(1.0, centre + margin)]
-        sketch = data.agg(F.percentile_approx("_v", probs, accuracy).alias("q")).first()["q"]
-        brackets = [(sketch[2 * i], sketch[2 * i + 1]) for i in range(len(inner))]
-        counts_below = data.agg(
-            *[F.sum(F.when(F.col("_v") < F.lit(b[0]), 1).otherwise(0)).alias(f"b{i}") for i, b in enumerate(brackets)]
-        ).first()
-        inside = None
-        for b in brackets:
-            cond = F.col("_v").between(F.lit(b[0]), F.lit(b[1]))
-            inside = cond if inside is None else inside | cond
-        histogram = sorted(
-            (row["_v"], row["count"]) for row in data.where(inside).groupBy("_v").count().collect()
-        )
-        missed = []
-        for i, (r, (b_lo, b_hi)) in enumerate(zip(inner, brackets)):
-            cumulative = int(counts_below[f"b{i}"] or 0)
-            value = None
-            if cumulative <= r:
-                for val, cnt in histogram:
-                    if val < b_lo or val > b_hi:
-                        continue
-                    if cumulative + cnt > r:
-                        value = val
-                        break
-                    cumulative += cnt
-            if value is None:
-                missed.append(r)
-            else:
-                found[r] = value
-        inner = missed
-        margin *= 10.0
+    """Values at 0-based ranks."""
+    found = {r: lo if r == 0 else hi for r in ranks if r in (0, n - 1)}
+    v = F.col("_v")
+    # By rank: the bracket's ends, how many values lie below it and how many inside.
+    open_ = {r: (lo, hi, 0, n) for r in ranks if r not in found}
+    while wide := {r: b for r, b in open_.items() if b[3] > FEW and b[0] < b[1]}:
+        sketches, counts = [], []
+        for r, (start, end, below, inside) in wide.items():
+            centre, margin = (r - below + 0.5) / inside, 3.0 / accuracy
+            probs = [max(0.0, centre - margin), min(1.0, centre + margin)]
+            sketches.append(F.percentile_approx(F.when(v.between(start, end), v), probs, accuracy))
+        for left, right in data.agg(*sketches).first():
+            between = (v > left) & (v < right)
+            values = [F.max(F.when(v < left, v)), F.min(F.when(between, v)), F.max(F.when(between, v)), F.min(F.when(v > right, v))]
+            sizes = [F.count(F.when(where, 1)) for where in (v < left, v == left, between)]
+            sizes.append(F.count(F.when((v == right) & F.lit(right > left), 1)))
+            counts.append(F.struct(F.lit(left), F.lit(right), *values, *sizes))
+        # The rank lies below the new bracket, at one of its ends, between them or above.
+        for (r, (start, end, below, inside)), row in zip(wide.items(), data.agg(*counts).first()):
+            left, right, before, first, last, after, under, at_left, between, at_right = row
+            parts = [(start, before, under - below), (left, left, at_left), (first, last, between), (right, right, at_right)]
+            parts.append((after, end, inside - sum(size for _, _, size in parts)))
+            for low, high, size in parts:
+                if r < below + size:
+                    open_[r] = (low, high, below, size)
+                    break
+                below += size
+    if open_:
+        found |= {r: start for r, (start, end, _, _) in open_.items() if start == end}
+        narrow = {r: b for r, b in open_.items() if r not in found}
+        inside = [F.array_sort(F.collect_list(F.when(v.between(b[0], b[1]), v))) for b in narrow.values()]
+        if inside:
+            for (r, b), values in zip(narrow.items(), data.agg(*inside).first()):
+                found[r] = values[r - b[2]]
     return found
