@@ -20,15 +20,13 @@ def clean_name(raw: str) -> str:
 
 
 def clean_names(raw_names: list[str]) -> list[str]:
-    """Clean every header; a repeat of an earlier clean name gets _2, _3, ..."""
-    seen: dict[str, int] = {}
-    out = []
+    """Clean every header; a name equal to an earlier one gets the next free of _2, _3, ..."""
+    out: dict[str, None] = {}
     for raw in raw_names:
-        name = clean_name(raw)
-        if name in seen:
-            seen[name] += 1
-            name = f"{name}_{seen[name]}"
-        else:
-            seen[name] = 1
-        out.append(name)
-    return out
+        base = name = clean_name(raw)
+        number = 1
+        while name in out:
+            number += 1
+            name = f"{base}_{number}"
+        out[name] = None
+    return list(out)

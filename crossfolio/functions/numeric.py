@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # A number cell of the survey after trimming white space: optional sign,
 # digits with an optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # White space trimmed from both ends of a cell.
 _WHITE_SPACE = " \t\n\r\f\u000b"
@@ -45,18 +45,18 @@ def trimmed(c: Column | str) -> Column:
 
 
 def is_number_text(c: Column | str) -> Column:
-    """True when the text is a plain or exponent-notation number."""
-    return trimmed(c).rlike(NUMBER_PATTERN)
+    """True when the text is a plain or exponent-notation number of finite size."""
+    return _col(c).isNotNull() & parse_number(c).isNotNull()
 
 
 def parse_number(c: Column | str) -> Column:
     """The number a text cell holds, NULL for anything else (C, -, n.a., blank).
 
-    A matching text always casts, so NULL here means exactly "not a number":
-    filter on the parsed value instead of matching the pattern twice.
+    A number too large for a double is NULL as well. NULL means exactly "not a
+    number", so filter on the parsed value instead of matching the pattern twice.
     """
     t = trimmed(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.cast("double"))
+    return F.nullif(F.nullif(F.regexp_substr(t, F.lit(NUMBER_PATTERN)).try_cast("double"), F.lit(float("inf"))), F.lit(float("-inf")))
 
 
 def sum_or_zero(c: Column | str) -> Column:

@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 from crossfolio.functions.names import clean_names
 from crossfolio.functions.numeric import is_number_text, parse_number
 from crossfolio.operators.lookups import broadcast_if_small, resolve_names
-from crossfolio.operators.reshape import unpivot_periods
+from crossfolio.operators.reshape import period_columns, unpivot_periods
+from crossfolio.session import materialize
 
 # Exact whole-name overrides applied before the dictionary patterns when
 # resolving survey country names.
@@ -59,16 +60,16 @@ SURVEY_KEYS = [
 
 def integer_code(code: Column) -> Column:
     """A code text read as a whole number; NULL when it is not one."""
-    return F.when(code.rlike(r"^\s*[0-9]{1,18}\s*$"), F.trim(code).cast("bigint"))
+    return F.when(code.rlike(r"^\s*[0-9]+\s*\z"), F.trim(code).try_cast("bigint"))
 
 
 def survey_economies(survey: DataFrame) -> DataFrame:
     """Distinct (imf_code, country) pairs over both sides of the survey."""
-    reporters = survey.select(F.col("country_code").alias("imf_code"), F.col("country_name").alias("country"))
-    counterparts = survey.select(
-        F.col("counterpart_country_code").alias("imf_code"), F.col("counterpart_country_name").alias("country")
-    )
-    return reporters.unionByName(counterparts).distinct()
+    sides = [
+        F.struct(F.col(f"{side}country_code").alias("imf_code"), F.col(f"{side}country_name").alias("country"))
+        for side in ("", "counterpart_")
+    ]
+    return survey.select(F.inline(F.array(*sides))).distinct()
 
 
 def country_crosswalk(
@@ -80,11 +81,12 @@ def country_crosswalk(
     """Every (code, name) of the survey with its ISO3 by code, by name, and the chosen one.
 
     The name wins over the code, as names are the more specific spelling.
-    ``economies_rows`` is the dictionary's row count, when already known.
+    ``economies_rows`` is the dictionary's row count, when already known. The
+    distinct pairs are written once, so the survey is scanned once.
     """
     if economies_rows is None:
         economies_rows = economies.count()
-    pairs = survey_economies(survey)
+    pairs = materialize(survey_economies(survey))
     by_code = broadcast_if_small(
         economies.select(F.col("imf_code").alias("_code"), F.col("iso3").alias("iso3_by_code")), rows=economies_rows
     )
@@ -142,10 +144,27 @@ def code_map(crosswalk: DataFrame) -> DataFrame:
 
 def check_code_conflicts(crosswalk: DataFrame) -> None:
     """Raises ValueError when a code resolves to two ISO3 codes (duplicated holdings)."""
-    bad = code_conflicts(crosswalk).limit(20).collect()
-    if bad:
-        codes = ", ".join(r["imf_code"] for r in bad)
-        raise ValueError(f"economy codes resolving to several ISO3 codes: {codes}")
+    count, least = code_conflicts(crosswalk).agg(F.count("*"), F.min("imf_code")).first()
+    if count:
+        raise ValueError(
+            f"{count} economy codes resolve to several ISO3 codes, {least} among them; "
+            "code_conflicts on the written crosswalk lists them all"
+        )
+
+
+def with_both_iso3(rows: DataFrame, crosswalk: DataFrame, crosswalk_rows: int | None = None) -> DataFrame:
+    """Survey rows with ``country_iso3`` and ``counterpart_iso3`` by their codes.
+
+    ``crosswalk_rows``, when known, bounds the code map for the broadcast decision.
+    """
+    codes = broadcast_if_small(code_map(crosswalk), rows=crosswalk_rows)
+    reporter = codes.select(F.col("imf_code").alias("_rc"), F.col("iso3").alias("country_iso3"))
+    counterpart = codes.select(F.col("imf_code").alias("_cc"), F.col("iso3").alias("counterpart_iso3"))
+    return (
+        rows.join(reporter, rows["country_code"] == reporter["_rc"], "left")
+        .join(counterpart, rows["counterpart_country_code"] == counterpart["_cc"], "left")
+        .drop("_rc", "_cc")
+    )
 
 
 def build_holdings(
@@ -165,9 +184,6 @@ def build_holdings(
     rows = survey.where(F.col("attribute") == "Value")
     if where is not None:
         rows = rows.where(where)
-    codes = broadcast_if_small(code_map(crosswalk), rows=crosswalk_rows)
-    reporter = codes.select(F.col("imf_code").alias("_rc"), F.col("iso3").alias("country_iso3"))
-    counterpart = codes.select(F.col("imf_code").alias("_cc"), F.col("iso3").alias("counterpart_iso3"))
     ids = [
         "country_iso3",
         "counterpart_iso3",
@@ -177,13 +193,9 @@ def build_holdings(
         "sector_code",
         "counterpart_sector_code",
     ]
-    year_cols = [c for c in rows.columns if c.lower().startswith("x")]
-    resolved = (
-        rows.join(reporter, rows["country_code"] == reporter["_rc"], "left")
-        .join(counterpart, rows["counterpart_country_code"] == counterpart["_cc"], "left")
-        .select(*ids, *year_cols)
-    )
-    long = unpivot_periods(resolved, ids, prefix="x", period_col="year", value_col="cell", periods=years)
+    resolved = with_both_iso3(rows, crosswalk, crosswalk_rows)
+    parsed = resolved.select(*ids, *[parse_number(c).alias(c) for c in period_columns(resolved, "x", years)])
+    long = unpivot_periods(parsed, ids, prefix="x", period_col="year", value_col="holding")
     return long.select(
         "country_iso3",
         "counterpart_iso3",
@@ -193,7 +205,7 @@ def build_holdings(
         F.col("sector_code").alias("sector"),
         F.col("counterpart_sector_code").alias("counterpart_sector"),
         "year",
-        parse_number(F.col("cell")).alias("holding"),
+        "holding",
     ).where(F.col("holding").isNotNull())
 
 
@@ -221,11 +233,15 @@ def survey_cell_audit(survey: DataFrame) -> DataFrame:
 def survey_repeated_rows(survey: DataFrame, keys: list[str] = SURVEY_KEYS) -> DataFrame:
     """Identifying-key groups with more than one row: their size and distinct whole rows.
 
-    Two aggregations, each folding rows inside tasks before it shuffles:
-    first per whole row (spread by a hash of every column, so one key with
-    many rows is not sent to one task), then per key over the per-row counts.
+    Rows are counted per key on the key columns alone; only those of repeated
+    keys are compared as a whole. Both counts fold rows inside tasks before
+    they shuffle, and whole rows are spread by a hash of every column, so one
+    key with many rows is not sent to one task.
     """
-    per_row = survey.groupBy(*survey.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    counts = survey.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    repeated = counts.select(*[F.col(k).alias(f"_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    per_row = survey.join(repeated, same, "left_semi").groupBy(*survey.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         per_row.groupBy(*keys)
         .agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))

@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossfolio.functions.numeric import sum_or_zero
+from crossfolio.functions.numeric import parse_number, sum_or_zero
 from crossfolio.operators.lookups import broadcast_if_small, bucket_by_membership
+from crossfolio.operators.reshape import period_columns, unpivot_periods
 from crossfolio.plans.groups import members
+from crossfolio.plans.ingest import with_both_iso3
 
 # Survey indicator codes: total debt-security assets and total equity assets, in US dollars.
 DEBT_INDICATOR = "I_A_D_T_T_BP6_USD"
@@ -73,13 +75,43 @@ def bilateral_holdings(
     return kept.groupBy("investor", "issuer", "year").agg(sum_or_zero("holding").alias("holding"))
 
 
+def bilateral_from_survey(
+    survey: DataFrame,
+    crosswalk: DataFrame,
+    groups: DataFrame,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
+    indicator: str = DEBT_INDICATOR,
+    other: str = OTHER,
+    crosswalk_rows: int | None = None,
+    group_rows: int | None = None,
+) -> DataFrame:
+    """:func:`bilateral_holdings` straight from the wide survey.
+
+    The year columns are summed per investor and issuer first and turned into
+    rows afterwards, so the joins and the shuffle carry one row per survey row,
+    not one per year. A year without a number gives no row.
+    """
+    rows = survey.where((F.col("attribute") == "Value") & holdings_filter(indicator))
+    years = period_columns(rows, "x", range(first_year, last_year + 1))
+    if group_rows is None:
+        group_rows = groups.count()
+    kept = with_both_iso3(rows, crosswalk, crosswalk_rows).where(F.col("counterpart_iso3").isNotNull())
+    kept = bucket_by_membership(
+        kept, "country_iso3", members(groups, "investor"), "iso3", "investor", other, group_rows
+    )
+    kept = bucket_by_membership(
+        kept, "counterpart_iso3", members(groups, "issuer"), "iso3", "issuer", other, group_rows
+    )
+    sums = kept.groupBy("investor", "issuer").agg(*[F.sum(parse_number(c)).alias(c) for c in years])
+    return unpivot_periods(sums, ["investor", "issuer"], "x", "year", "holding").where(F.col("holding").isNotNull())
+
+
 def merged_panel(bilateral: DataFrame, gravity: DataFrame, fx: DataFrame, fx_rows: int | None = None) -> DataFrame:
     """Bilateral holdings with pair covariates and the issuer's year-end rate.
 
-    The bilateral table comes out of its aggregation hash-partitioned on
-    (investor, issuer, year), the gravity join keys, so a sort-merge join
-    shuffles only the gravity side (countries squared times years, whatever
-    the survey's size). The rate table (currencies times years) is broadcast
+    Both sides of the gravity join have at most countries squared times years
+    rows, whatever the survey's size. The rate table (currencies times years) is broadcast
     after its size is checked.
     """
     keys = ["investor", "issuer", "year"]

@@ -1,9 +1,8 @@
 """Jobs that write tables, and the whole analysis run.
 
-Every table is written in overwrite mode and read back, so each stage starts
-from files in the shared folder instead of recomputing its lineage, a rerun
-after a stop part way replaces every table, and a written table is exactly
-what its own query returns.
+Every table is written and read back, so each stage starts from files in the
+shared folder instead of recomputing its lineage, a rerun after a stop part way
+replaces every table, and a written table is exactly what its own query returns.
 
 Table folders below ``out_dir``:
 
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crossfolio.plans import covariates, groups, implied, ingest, model, panel, shares, whatif
 from crossfolio.session import materialize
-from crossfolio.sources.sink import write_table
+from crossfolio.sources.sink import read_built, write_table
 from crossfolio.sources.tables import Inputs
 
 
@@ -61,12 +60,13 @@ def full_analysis_run(
 ) -> DataFrame:
     """Builds every table from the raw inputs and runs the share, implied-rate and
     relocation analyses. Returns the implied rate table."""
-    holdings = ingest_survey(spark, inputs, out_dir)
+    ingest_survey(spark, inputs, out_dir)
+    crosswalk = read_built(spark, table_path(out_dir, "crosswalk"))
     gravity = write_gravity(inputs, out_dir)
     fx = write_fx(inputs, out_dir)
     country_groups = materialize(groups.country_groups(inputs.country_roles(), inputs.economies()))
 
-    bilateral = panel.bilateral_holdings(holdings, country_groups)
+    bilateral = panel.bilateral_from_survey(inputs.survey(), crosswalk, country_groups)
     merged = write_table(panel.merged_panel(bilateral, gravity, fx), table_path(out_dir, "panel"))
     share_panel = write_table(shares.portfolio_shares(merged, base), table_path(out_dir, "shares"))
 

@@ -64,6 +64,22 @@ def portfolio_shares(panel: DataFrame, base: str = "inside", other: str = OTHER)
     )
 
 
+def debt_equity_share_gap(debt: DataFrame, equity: DataFrame) -> DataFrame:
+    """An issuer's share in an investor's equity beside its share in the debt securities.
+
+    Both inputs are bilateral holdings. A share is of all that the investor
+    holds of the class in the year; it is NULL where the class has no row.
+    """
+    keys = ["investor", "issuer", "year"]
+    total = F.sum("holding").over(Window.partitionBy("investor", "year"))
+    parts = [
+        holdings.select(*keys, safe_div(F.col("holding"), total).alias(name))
+        for holdings, name in ((debt, "debt_share"), (equity, "equity_share"))
+    ]
+    both = parts[0].join(parts[1], keys, "full")
+    return both.withColumn("share_gap", F.col("equity_share") - F.col("debt_share"))
+
+
 def shares_excluding(panel: DataFrame, excluded_issuers: DataFrame, base: str = "inside", other: str = OTHER) -> DataFrame:
     """Shares after removing holdings in the excluded issuers (such as tax havens)."""
     excluded = excluded_issuers.where(F.col("iso3") != other).select(F.col("iso3").alias("issuer")).distinct()

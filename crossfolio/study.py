@@ -35,9 +35,10 @@ class Study:
         mover: str = whatif.MOVER,
         host: str = whatif.HOST,
         indicator: str = panel.DEBT_INDICATOR,
+        csv: bool = False,
     ):
         self.spark = spark
-        self.inputs = Inputs(spark, root)
+        self.inputs = Inputs(spark, root, csv)
         self.indicator = indicator
         self.mover = mover
         self.host = host
@@ -71,23 +72,6 @@ class Study:
         """All long holdings (every indicator, sector and year)."""
         return ingest.build_holdings(self.survey, self.crosswalk, crosswalk_rows=self.crosswalk_rows)
 
-    @cached_property
-    def analysed_holdings(self) -> DataFrame:
-        """Long holdings of the analysed indicator, sectors and years only.
-
-        The same rows that filtering :attr:`holdings` would give, but the
-        filters are applied to survey rows and year columns before the
-        reshape, so the scan skips the rest.
-        """
-        years = range(panel.FIRST_YEAR, panel.LAST_YEAR + 1)
-        return ingest.build_holdings(
-            self.survey,
-            self.crosswalk,
-            years=years,
-            where=panel.holdings_filter(self.indicator),
-            crosswalk_rows=self.crosswalk_rows,
-        )
-
     @cached_property
     def groups(self) -> DataFrame:
         """The country groups, materialised: both member joins and the haven filter read them."""
@@ -111,8 +95,13 @@ class Study:
     # panel ------------------------------------------------------------
     @cached_property
     def bilateral(self) -> DataFrame:
-        return panel.bilateral_holdings(
-            self.analysed_holdings, self.groups, indicator=self.indicator, group_rows=self.group_rows
+        return panel.bilateral_from_survey(
+            self.survey,
+            self.crosswalk,
+            self.groups,
+            indicator=self.indicator,
+            crosswalk_rows=self.crosswalk_rows,
+            group_rows=self.group_rows,
         )
 
     @cached_property
