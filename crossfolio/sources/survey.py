@@ -8,7 +8,9 @@ with a declared all-text schema: no cell is ever type-inferred.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
 from crossfolio.functions.names import clean_names
@@ -48,14 +50,31 @@ def read_survey(spark: SparkSession, path: str) -> DataFrame:
     return df
 
 
-def read_survey_csv(spark: SparkSession, path: str, null_value: str = "NA") -> DataFrame:
-    """A CSV survey export: quoted fields, a header line, all columns as text."""
-    header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
+def csv_reader(spark: SparkSession, null_value: str = "NA", multi_line: bool = False) -> DataFrameReader:
+    """Reads CSV with a header line and quoted fields, texts as they are.
+
+    Unquoted empty fields and ``null_value`` are NULL. ``multi_line`` allows line
+    breaks in fields; each file is then read by one task.
+    """
     return (
-        spark.read.schema(text_schema(clean_names(header)))
-        .option("header", True)
-        .option("enforceSchema", True)
+        spark.read.option("header", True)
         .option("escape", '"')
         .option("nullValue", null_value)
-        .csv(path)
+        .option("multiLine", multi_line)
     )
+
+
+def read_survey_csv(spark: SparkSession, path: str, null_value: str = "NA", multi_line: bool = False) -> DataFrame:
+    """CSV survey exports: one file, or a folder of exports with any columns and order.
+
+    All columns are text. Each file's cells go to the columns that its own
+    header names; a column that a file lacks is NULL in its rows.
+    """
+    reader = csv_reader(spark, null_value, multi_line)
+    exports: dict[tuple, list[str]] = {}
+    for row in spark.read.format("binaryFile").load(path).select("path").sort("path").collect():  # one per file
+        exports.setdefault(tuple(reader.csv(row.path).columns), []).append(row.path)
+    if not exports:
+        raise FileNotFoundError(f"no CSV export at {path}")
+    frames = [reader.schema(text_schema(clean_names(list(header)))).csv(files) for header, files in exports.items()]
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), frames)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from crossfolio.sources.survey import read_survey
+from crossfolio.sources.survey import csv_reader, read_survey, read_survey_csv
 
 ECONOMIES = T.StructType(
     [
@@ -73,32 +73,39 @@ def read_parquet_table(spark: SparkSession, path: str, schema: T.StructType) ->
     return spark.read.schema(schema).parquet(path)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, null_value: str = "NA") -> DataFrame:
-    """A CSV table with a header, quoted fields and a declared schema."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("nullValue", null_value)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+def read_csv_table(
+    spark: SparkSession, path: str, schema: T.StructType, null_value: str = "NA", multi_line: bool = False
+) -> DataFrame:
+    """A CSV table with a header, quoted fields and a declared schema.
+
+    A header with other names or another order than the schema is an error.
+    """
+    reader = csv_reader(spark, null_value, multi_line).option("enforceSchema", False).option("mode", "FAILFAST")
+    return reader.schema(schema).csv(path)
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """The raw tables of one study folder: ``<root>/<name>.parquet``."""
+    """The raw tables of one study folder, as ``<root>/<name>.parquet`` or ``.csv``.
+
+    With ``csv`` all of them are CSV; the survey may then be a folder of several
+    exports. Texts may hold line breaks.
+    """
 
     spark: SparkSession
     root: str
+    csv: bool = False
 
     def path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}.parquet"
+        return f"{self.root.rstrip('/')}/{name}.{'csv' if self.csv else 'parquet'}"
 
     def survey(self) -> DataFrame:
-        return read_survey(self.spark, self.path("portfolio_survey"))
+        path = self.path("portfolio_survey")
+        return read_survey_csv(self.spark, path, multi_line=True) if self.csv else read_survey(self.spark, path)
 
     def table(self, name: str) -> DataFrame:
+        if self.csv:
+            return read_csv_table(self.spark, self.path(name), SCHEMAS[name], multi_line=True)
         return read_parquet_table(self.spark, self.path(name), SCHEMAS[name])
 
     def economies(self) -> DataFrame:

@@ -29,17 +29,17 @@ def ingest_survey_stream(
     """Starts the stream and returns its ``StreamingQuery``.
 
     ``header`` is the exports' raw column list (the stream needs its schema up
-    front). With ``available_now`` the query processes the files present and
+    front), and an export with another header stops it. With ``available_now`` the query processes the files present and
     stops, which suits scheduled runs; otherwise it keeps watching the folder.
     """
-    schema = text_schema(clean_names(header))
     rows = (
-        spark.readStream.schema(schema)
+        spark.readStream.schema(text_schema(header))
         .option("header", True)
-        .option("enforceSchema", True)
+        .option("enforceSchema", False)
         .option("escape", '"')
         .option("nullValue", "NA")
         .csv(source_dir)
+        .toDF(*clean_names(header))
     )
     crosswalk_rows = crosswalk.count()
 
