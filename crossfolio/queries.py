@@ -3,7 +3,7 @@
 ``root`` is a folder holding the raw inputs as ``<name>.parquet``:
 ``portfolio_survey``, ``economies``, ``country_roles``, ``gravity_pairs``,
 ``fx_quarterly`` and ``currency_map``. Each function returns a DataFrame; the
-jobs that build tables also write them, in overwrite mode, below
+jobs that build tables also write them, replacing older versions, below
 ``<spark.checkpoint.dir>/tables/``.
 """
 
@@ -216,6 +216,15 @@ def share_regression_with_issuer_effects(spark: SparkSession, root: str) -> Data
     return model.fit_share_regression(Study(spark, root).shares(), model.EFFECTS_WITH_ISSUER).coefficients(spark)
 
 
+def debt_equity_share_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Where investors hold one asset class more than the other: shares in equity and in debt."""
+    study = Study(spark, root)
+    equity = panel.bilateral_from_survey(
+        study.survey, study.crosswalk, study.groups, indicator=panel.EQUITY_INDICATOR, crosswalk_rows=study.crosswalk_rows
+    )
+    return shares.debt_equity_share_gap(study.bilateral, equity)
+
+
 def equity_share_regression_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """Term inference of the share regression fitted on equity holdings."""
     return Study(spark, root, indicator=panel.EQUITY_INDICATOR).fit().coefficients(spark)
