@@ -96,7 +96,7 @@ def with_language(documents: DataFrame, prototypes: dict[str, np.ndarray], text:
     no language was learned.
     """
     names = list(prototypes)
-    matrix = np.array([prototypes[n] for n in names], dtype=np.float32).reshape(len(names), -1)
+    matrix = np.array([prototypes[n] for n in names], dtype=np.float32).reshape(len(names), DIMENSIONS)
 
     def nearest(value: str | None) -> dict:
         own = profile(value) if names else None
