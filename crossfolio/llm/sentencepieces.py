@@ -77,18 +77,18 @@ class PieceCodec:
         """The ids of ``text``, in stretches as soon as they are final."""
         pieces, longest, apart = self.pieces, self.longest, self._apart.get
         #: The piece that ends at each place since ``base``.
-        back, base = [""], 0
+        back: list[str] = [""]
+        base = 0
         for end in range(1, len(text) + 1):
-            for begin in range(max(base, end - longest), end):
+            # Just one of the pieces that end here is allowed, and most are short.
+            for begin in range(end - 1, max(base, end - longest) - 1, -1):
                 piece = text[begin:end]
-                if piece in pieces or end - begin == 1:
+                if piece in pieces or begin == end - 1:
                     before = back[begin - base]
-                    known = apart((before, piece)) if before else before is not None
+                    known = apart((before, piece)) if before else True
                     if self.stay_apart(before, piece) if known is None else known:
                         back.append(piece)
                         break
-            else:
-                back.append(None)
             if end - base >= 8 * longest:
                 boundary = self._meeting(back, base, end)
                 if boundary > base:
@@ -96,16 +96,16 @@ class PieceCodec:
                     back, base = back[boundary - base :], boundary
         yield self._ids(back, base, len(text))
 
-    def _meeting(self, back: list[str | None], base: int, end: int) -> int:
+    def _meeting(self, back: list[str], base: int, end: int) -> int:
         """The last boundary that the paths to all places of the window share."""
-        places = {p for p in range(end - self.longest + 1, end + 1) if back[p - base] is not None}
+        places = set(range(end - self.longest + 1, end + 1))
         while len(places) > 1:
             last = max(places)
             places.remove(last)
             places.add(last - len(back[last - base]) if last > base else base)
         return places.pop()
 
-    def _ids(self, back: list[str | None], base: int, end: int) -> bytes:
+    def _ids(self, back: list[str], base: int, end: int) -> bytes:
         found = []
         while end > base:
             piece = back[end - base]
