@@ -72,6 +72,22 @@ class Study:
         """All long holdings (every indicator, sector and year)."""
         return ingest.build_holdings(self.survey, self.crosswalk, crosswalk_rows=self.crosswalk_rows)
 
+    @cached_property
+    def analysed_holdings(self) -> DataFrame:
+        """Long holdings of the analysed indicator, sectors and years only.
+
+        The same rows that filtering :attr:`holdings` would give, but the
+        filters are applied to survey rows and year columns before the
+        reshape, so the scan skips the rest.
+        """
+        return ingest.build_holdings(
+            self.survey,
+            self.crosswalk,
+            years=range(panel.FIRST_YEAR, panel.LAST_YEAR + 1),
+            where=panel.holdings_filter(self.indicator),
+            crosswalk_rows=self.crosswalk_rows,
+        )
+
     @cached_property
     def groups(self) -> DataFrame:
         """The country groups, materialised: both member joins and the haven filter read them."""
