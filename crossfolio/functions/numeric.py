@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A number cell of the survey after trimming white space: optional sign,
-# digits with an optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+# digits with an optional point before, between or after them, optional exponent.
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # White space trimmed from both ends of a cell.
 _WHITE_SPACE = " \t\n\r\f\u000b"

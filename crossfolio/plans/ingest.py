@@ -8,7 +8,7 @@ are numbers.
 
 Only the crosswalk needs the regular-expression name match, and it runs on the
 distinct (code, name) pairs: a few hundred rows whatever the survey's size.
-The fact rows meet the crosswalk through a broadcast equi-join on the code.
+The fact rows meet the crosswalk through a broadcast equi-join on code and name.
 """
 
 from __future__ import annotations
@@ -124,47 +124,21 @@ def code_conflicts(crosswalk: DataFrame) -> DataFrame:
     )
 
 
-def code_map(crosswalk: DataFrame) -> DataFrame:
-    """One ISO3 per code; evaluating it fails when a code resolves to several."""
-    agg = (
-        crosswalk.where(F.col("iso3").isNotNull())
-        .groupBy("imf_code")
-        .agg(F.count_distinct("iso3").alias("_n"), F.min("iso3").alias("_iso3"))
-    )
-    return agg.select(
-        "imf_code",
-        F.when(
-            F.col("_n") > 1,
-            F.raise_error(F.concat(F.lit("economy code "), F.col("imf_code"), F.lit(" resolves to several ISO3 codes"))),
-        )
-        .otherwise(F.col("_iso3"))
-        .alias("iso3"),
-    )
-
-
-def check_code_conflicts(crosswalk: DataFrame) -> None:
-    """Raises ValueError when a code resolves to two ISO3 codes (duplicated holdings)."""
-    count, least = code_conflicts(crosswalk).agg(F.count("*"), F.min("imf_code")).first()
-    if count:
-        raise ValueError(
-            f"{count} economy codes resolve to several ISO3 codes, {least} among them; "
-            "code_conflicts on the written crosswalk lists them all"
-        )
-
-
 def with_both_iso3(rows: DataFrame, crosswalk: DataFrame, crosswalk_rows: int | None = None) -> DataFrame:
-    """Survey rows with ``country_iso3`` and ``counterpart_iso3`` by their codes.
+    """Survey rows with ``country_iso3`` and ``counterpart_iso3`` by each side's code and name.
 
-    ``crosswalk_rows``, when known, bounds the code map for the broadcast decision.
+    A code that carries names of several countries resolves by the name of the
+    row at hand. ``crosswalk_rows``, when known, bounds the broadcast decision.
     """
-    codes = broadcast_if_small(code_map(crosswalk), rows=crosswalk_rows)
-    reporter = codes.select(F.col("imf_code").alias("_rc"), F.col("iso3").alias("country_iso3"))
-    counterpart = codes.select(F.col("imf_code").alias("_cc"), F.col("iso3").alias("counterpart_iso3"))
-    return (
-        rows.join(reporter, rows["country_code"] == reporter["_rc"], "left")
-        .join(counterpart, rows["counterpart_country_code"] == counterpart["_cc"], "left")
-        .drop("_rc", "_cc")
-    )
+    economies = crosswalk.groupBy("imf_code", "country").agg(F.min("iso3").alias("iso3"))
+    economies = broadcast_if_small(economies, rows=crosswalk_rows)
+    for side in ("", "counterpart_"):
+        own = economies.select(
+            F.col("imf_code").alias("_code"), F.col("country").alias("_name"), F.col("iso3").alias(f"{side or 'country_'}iso3")
+        )
+        same = rows[f"{side}country_code"].eqNullSafe(own["_code"]) & rows[f"{side}country_name"].eqNullSafe(own["_name"])
+        rows = rows.join(own, same, "left").drop("_code", "_name")
+    return rows
 
 
 def build_holdings(
@@ -288,8 +262,9 @@ SELECT CAST(substr(label, 2) AS INTEGER) AS year,
        CAST(count(*) AS BIGINT) AS n_cells
 FROM cells
 WHERE cell IS NOT NULL
-  AND NOT regexp_full_match(regexp_replace(cell, '^\s+|\s+$', '', 'g'),
-                            '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+  AND NOT (regexp_full_match(regexp_replace(cell, '^\s+|\s+$', '', 'g'),
+                             '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+           AND coalesce(isfinite(TRY_CAST(regexp_replace(cell, '^\s+|\s+$', '', 'g') AS DOUBLE)), false))
 GROUP BY 1, 2
 """
 

@@ -6,7 +6,7 @@ replaces every table, and a written table is exactly what its own query returns.
 
 Table folders below ``out_dir``:
 
-``holdings``, ``crosswalk``, ``indicator_catalog``,
+``holdings``, ``crosswalk``, ``crosswalk_code_conflicts``, ``indicator_catalog``,
 ``gravity``, ``fx``, ``panel``, ``shares``, ``coefficients``, ``fit_stats``,
 ``implied_fx``, ``whatif_holdings``, ``whatif_inflows``, ``whatif_outflows``.
 """
@@ -26,17 +26,17 @@ def table_path(out_dir: str, name: str) -> str:
 
 
 def ingest_survey(spark: SparkSession, inputs: Inputs, out_dir: str) -> DataFrame:
-    """Writes the crosswalk, the indicator catalog and the long holdings; returns the holdings.
+    """Writes the crosswalk, its conflicts, the indicator catalog and the long holdings.
 
-    Raises ValueError before writing holdings when a code resolves to two
-    ISO3 codes, which would duplicate that economy's holdings.
+    Returns the holdings. Codes that carry names of several countries are
+    reported in ``crosswalk_code_conflicts``; each row resolves by its own name.
     """
     survey = inputs.survey()
     crosswalk = write_table(
         ingest.country_crosswalk(survey, inputs.economies()), table_path(out_dir, "crosswalk")
     )
     write_table(ingest.indicator_catalog(survey), table_path(out_dir, "indicator_catalog"))
-    ingest.check_code_conflicts(crosswalk)
+    write_table(ingest.code_conflicts(crosswalk), table_path(out_dir, "crosswalk_code_conflicts"))
     return write_table(ingest.build_holdings(survey, crosswalk), table_path(out_dir, "holdings"))
 
 

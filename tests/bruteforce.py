@@ -24,7 +24,7 @@ SURVEY_OVERRIDES = {
     "Aruba, Kingdom of the Netherlands": "ABW",
 }
 ROLE_OVERRIDES = {"Kosovo": "KOS", "Netherlands Antilles": "ANT"}
-NUMBER = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
+NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 WS = " \t\n\r\f\v"
 
 
@@ -41,7 +41,8 @@ def number(cell):
     if cell is None or (isinstance(cell, float) and math.isnan(cell)):
         return None
     text = cell.strip(WS)
-    return float(text) if NUMBER.fullmatch(text) else None
+    value = float(text) if NUMBER.fullmatch(text) else math.inf
+    return value if math.isfinite(value) else None
 
 
 def pattern_hits(name: str, economies: pd.DataFrame) -> set[str]:
@@ -78,20 +79,14 @@ def crosswalk(t) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["imf_code", "country", "iso3_by_code", "iso3_by_name", "iso3"])
 
 
-def code_iso3(cw: pd.DataFrame) -> dict:
-    out: dict = {}
-    for code, iso3 in zip(cw["imf_code"], cw["iso3"]):
-        if iso3 is None:
-            continue
-        out.setdefault(code, set()).add(iso3)
-    assert all(len(v) == 1 for v in out.values()), "code conflict"
-    return {k: next(iter(v)) for k, v in out.items()}
+def pair_iso3(cw: pd.DataFrame) -> dict:
+    return {(code, name): iso3 for code, name, iso3 in zip(cw["imf_code"], cw["country"], cw["iso3"])}
 
 
 def holdings(t, cw=None) -> pd.DataFrame:
     s = t["portfolio_survey"]
     cw = crosswalk(t) if cw is None else cw
-    m = code_iso3(cw)
+    m = pair_iso3(cw)
     years = [c for c in s.columns if c.startswith("x")]
     rows = []
     for rec in s[s["attribute"] == "Value"].to_dict("records"):
@@ -101,8 +96,8 @@ def holdings(t, cw=None) -> pd.DataFrame:
                 continue
             rows.append(
                 (
-                    m.get(rec["country_code"]),
-                    m.get(rec["counterpart_country_code"]),
+                    m[rec["country_code"], rec["country_name"]],
+                    m[rec["counterpart_country_code"], rec["counterpart_country_name"]],
                     rec["country_code"],
                     rec["counterpart_country_code"],
                     rec["indicator_code"],

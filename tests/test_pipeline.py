@@ -6,6 +6,7 @@ The odd tables carry nulls, repeated rows and repeated keys.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ def case(spark):
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def raw(request, spark):
-    """Only the raw tables and the crosswalk: the odd survey's codes conflict."""
+    """Only the raw tables and the crosswalk."""
     from tests.conftest import data_dir
 
     root = f"{data_dir()}/{request.param}"
@@ -63,17 +64,6 @@ def test_crosswalk_code_conflicts(spark, raw):
     assert_frames_match(Q.crosswalk_code_conflicts(spark, raw["root"]), exp, ["imf_code"], cols)
 
 
-def test_ingest_raises_on_code_conflicts(spark, raw):
-    cw = raw["cw"]
-    conflicted = (cw[cw.iso3.notna()].groupby("imf_code").iso3.nunique() > 1).any()
-    if not conflicted:
-        pytest.skip("no conflicting code in these tables")
-    with pytest.raises(ValueError, match="several ISO3"):
-        Q.ingest_survey_holdings(spark, raw["root"])
-    with pytest.raises(Exception, match="several ISO3"):
-        Q.bilateral_holdings(spark, raw["root"]).collect()
-
-
 def test_country_groups_raw(spark, raw):
     assert_frames_match(Q.country_groups(spark, raw["root"]), B.groups(raw["t"]), ["grp", "iso3"], ["grp", "iso3"])
 
@@ -88,22 +78,14 @@ def test_build_year_end_fx_raw(spark, raw):
     assert_frames_match(Q.build_year_end_fx(spark, raw["root"]), B.fx(raw["t"]), ["currency", "issuer", "year"], cols)
 
 
-def test_ingest_matches_row_by_row(spark, case):
-    cols = list(case["h"].columns)
-    got = Q.ingest_survey_holdings(spark, case["root"]).toPandas()
-    exp = case["h"]
-    assert len(got) == len(exp)
-    key = ["country_code", "counterpart_country_code", "indicator", "sector", "counterpart_sector", "year"]
-    g = got.groupby(key, dropna=False).agg(n=("holding", "size"), s=("holding", "sum")).reset_index()
-    e = exp.groupby(key, dropna=False).agg(n=("holding", "size"), s=("holding", "sum")).reset_index()
-    merged = g.merge(e, on=key, how="outer", suffixes=("_g", "_e"), indicator=True)
-    assert (merged["_merge"] == "both").all()
-    assert (merged.n_g == merged.n_e).all()
-    assert np.allclose(merged.s_g, merged.s_e, rtol=1e-12)
-    iso = got.drop_duplicates(["country_code"])[["country_code", "country_iso3"]]
-    iso_e = exp.drop_duplicates(["country_code"])[["country_code", "country_iso3"]]
-    assert_frames_match(iso, iso_e, ["country_code"], ["country_code", "country_iso3"])
-    assert set(got.columns) == set(cols)
+def test_ingest_matches_row_by_row(spark, raw):
+    """Also where one code carries names of several countries, as in the odd tables."""
+    exp = B.holdings(raw["t"], raw["cw"])
+    got = Q.ingest_survey_holdings(spark, raw["root"]).toPandas()
+    assert list(got.columns) == list(exp.columns)
+    cols = list(exp.columns)
+    rows = lambda df: Counter(tuple(None if B.missing(v) else v for v in r) for r in df[cols].itertuples(index=False, name=None))
+    assert rows(got) == rows(exp)
 
 
 def test_bilateral_holdings(spark, case):

@@ -23,11 +23,11 @@ from crossfolio.study import Study
 
 
 def test_number_cells_never_abort_or_turn_infinite(spark):
-    cells = ["12", " -1.5e3 ", "7\x85", "7 ", "1e999", "-1e999", "7.", "C", "", None, "nan", "Infinity"]
+    cells = ["12", " -1.5e3 ", "7.", "-.5E1", "7\x85", "7 ", "1e999", "-1e999", ".", "C", "", None, "nan", "Infinity"]
     df = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, cell string")
     rows = df.select("i", parse_number("cell").alias("n"), is_number_text("cell").alias("is")).sort("i").collect()
-    assert [r.n for r in rows] == [12.0, -1500.0] + [None] * 10
-    assert [r["is"] for r in rows] == [True, True] + [False] * 10
+    assert [r.n for r in rows] == [12.0, -1500.0, 7.0, -5.0] + [None] * 10
+    assert [r["is"] for r in rows] == [True] * 4 + [False] * 10
 
 
 def test_codes_with_leading_zeros(spark):
