@@ -9,10 +9,10 @@ yearly flows into and out of the mover.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossfolio.functions.numeric import sum_or_zero
+from crossfolio.functions.numeric import safe_div, sum_or_zero
 from crossfolio.operators.lookups import overlay
 from crossfolio.operators.regression import OlsFit
 from crossfolio.plans.model import in_sample
@@ -91,20 +91,52 @@ def whatif_holdings(shares: DataFrame, distances: DataFrame, fit: OlsFit, mover:
     return scored.select("*", (F.col("pred_share") * F.col("wealth")).alias("pred_holding")).select(*WHATIF_COLUMNS)
 
 
+def predicted_holding(fit: OlsFit) -> Column:
+    """The holding that the model predicts for a share row at actual wealth."""
+    return F.exp(F.when(in_sample(), fit.predict())) * F.col("base_share") * F.col("wealth")
+
+
 def whatif_vs_baseline(shares: DataFrame, distances: DataFrame, fit: OlsFit, mover: str = MOVER) -> DataFrame:
     """The mover's relocated predicted holdings beside its baseline predictions."""
-    own = involving(shares, mover)
-    baseline = own.select(
-        "investor",
-        "issuer",
-        "year",
-        F.col("dist").alias("dist_old"),
-        (F.exp(F.when(in_sample(), fit.predict())) * F.col("base_share") * F.col("wealth")).alias("base_pred_holding"),
+    own = involving(shares, mover).select(
+        "*", F.col("dist").alias("dist_old"), predicted_holding(fit).alias("base_pred_holding")
+    )
+    return relocate(own, distances).select(
+        "investor", "issuer", "year", "holding", "dist_old", "dist", "base_pred_holding", predicted_holding(fit).alias("pred_holding")
+    )
+
+
+def relocation_by_mover(shares: DataFrame, gravity: DataFrame, issuers: DataFrame, fit: OlsFit, host: str = HOST) -> DataFrame:
+    """Predicted inflows of every issuer in ``issuers`` before and after it moves to the host's place.
+
+    One row per mover and year. As an issuer, a mover is as far from each
+    investor as the host is, and at the host's internal distance from the host
+    and from itself. So one join with the distances to the host serves all
+    movers. Only rows with both predictions count.
+    """
+    investor, issuer = F.col("investor"), F.col("issuer")
+    self_distance = host_self_distance(gravity, host).select("dist").scalar()
+    to_host = gravity.where(issuer == host).select(
+        investor.alias("_from"), "year", F.when(investor == host, self_distance).otherwise(F.col("dist")).alias("_moved")
+    )
+    movers = issuers.where(F.col("iso3") != host).select(F.col("iso3").alias("issuer")).distinct()
+    before = (
+        shares.join(movers, "issuer", "left_semi")
+        .withColumn("base_pred_holding", predicted_holding(fit))
+        .withColumn("_from", F.when(investor == issuer, F.lit(host)).otherwise(investor))
+    )
+    moved = F.when(investor == host, self_distance).otherwise(F.col("_moved"))
+    after = (
+        before.join(to_host, ["_from", "year"], "left")
+        .withColumn("dist", F.coalesce(moved, F.col("dist")))
+        .withColumn("pred_holding", predicted_holding(fit))
     )
-    moved = whatif_holdings(shares, distances, fit, mover)
-    return moved.join(baseline, ["investor", "issuer", "year"]).select(
-        "investor", "issuer", "year", "holding", "dist_old", "dist", "base_pred_holding", "pred_holding"
+    both = F.col("base_pred_holding").isNotNull() & F.col("pred_holding").isNotNull()
+    sums = after.groupBy(issuer.alias("mover"), "year").agg(
+        F.count(F.when(both, 1)).alias("n_rows"),
+        *[F.sum(F.when(both, F.col(c))).alias(c) for c in ("base_pred_holding", "pred_holding")],
     )
+    return sums.withColumn("effect", safe_div("pred_holding", "base_pred_holding") - 1)
 
 
 def whatif_inflows(whatif: DataFrame, mover: str = MOVER, other: str = OTHER) -> DataFrame:

@@ -2,7 +2,8 @@
 
 ``root`` is a folder holding the raw inputs as ``<name>.parquet``:
 ``portfolio_survey``, ``economies``, ``country_roles``, ``gravity_pairs``,
-``fx_quarterly`` and ``currency_map``. Each function returns a DataFrame; the
+``fx_quarterly`` and ``currency_map``, and for the split of changes in holdings
+``currency_periods`` and ``fx_withdrawn``. Each function returns a DataFrame; the
 jobs that build tables also write them, replacing older versions, below
 ``<spark.checkpoint.dir>/tables/``.
 """
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossfolio.operators.lookups import resolve_names
-from crossfolio.plans import covariates, groups, implied, ingest, model, panel, reports, run, shares, whatif
+from crossfolio.operators.reshape import period_columns
+from crossfolio.plans import covariates, flows, groups, implied, ingest, model, panel, reports, run, shares, whatif
 from crossfolio.session import tables_dir
 from crossfolio.sources.sink import write_table
 from crossfolio.sources.survey import survey_columns
@@ -339,12 +341,38 @@ def whatif_vs_baseline(spark: SparkSession, root: str) -> DataFrame:
     return whatif.whatif_vs_baseline(study.shares(), study.relocated_distances, study.fit())
 
 
+def relocation_by_mover(spark: SparkSession, root: str, host: str = whatif.HOST) -> DataFrame:
+    """Predicted inflows of every issuer in turn, if it lay where the host does."""
+    study = Study(spark, root, host=host)
+    issuers = groups.members(study.groups, "issuer")
+    return whatif.relocation_by_mover(study.shares(), study.gravity, issuers, study.fit(), host)
+
+
 def whatif_refit_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """The share regression refitted on the relocated panel."""
     study = Study(spark, root)
     return model.fit_share_regression(study.relocated_shares).coefficients(spark)
 
 
+# --- holdings between all countries ------------------------------------------
+
+
+def holdings_valuation_and_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly changes in debt holdings, split into the exchange rate's effect and flows."""
+    study = Study(spark, root)
+    years = [int(c[1:]) for c in period_columns(study.survey, "x")]
+    return flows.valuation_and_flows(
+        study.pair_holdings(study.indicator),
+        flows.currency_by_year(study.inputs.currency_periods(), min(years), max(years)),
+        flows.year_end_rates(study.inputs.fx_quarterly(), study.inputs.fx_withdrawn()),
+    )
+
+
+def mirror_holdings_check(spark: SparkSession, root: str) -> DataFrame:
+    """Debt assets reported by investors beside the liabilities derived for issuers."""
+    return flows.mirror_holdings(Study(spark, root).pair_holdings(panel.DEBT_INDICATOR, flows.LIABILITY_INDICATOR))
+
+
 # --- reports --------------------------------------------------------------
 
 

@@ -1,6 +1,6 @@
 """The raw inputs, read with declared schemas.
 
-``Inputs`` names the six tables of a study folder. Every reader passes a
+``Inputs`` names the tables of a study folder. Every reader passes a
 schema, so nothing is inferred at scale, and Spark still prunes columns and
 pushes filters into the Parquet scan.
 """
@@ -59,12 +59,24 @@ CURRENCY_MAP = T.StructType(
     ]
 )
 
+# The years in which a country has a currency; no last year while it is in use.
+CURRENCY_PERIODS = T.StructType(
+    [
+        T.StructField("iso_country_code", T.StringType()),
+        T.StructField("iso_currency_code", T.StringType()),
+        T.StructField("first_year", T.IntegerType()),
+        T.StructField("last_year", T.IntegerType()),
+    ]
+)
+
 SCHEMAS = {
     "economies": ECONOMIES,
     "country_roles": COUNTRY_ROLES,
     "gravity_pairs": GRAVITY_PAIRS,
     "fx_quarterly": FX_QUARTERLY,
     "currency_map": CURRENCY_MAP,
+    "currency_periods": CURRENCY_PERIODS,
+    "fx_withdrawn": FX_QUARTERLY,
 }
 
 
@@ -122,3 +134,10 @@ class Inputs:
 
     def currency_map(self) -> DataFrame:
         return self.table("currency_map")
+
+    def currency_periods(self) -> DataFrame:
+        return self.table("currency_periods")
+
+    def fx_withdrawn(self) -> DataFrame:
+        """Quarterly rates of currencies that are no longer in use."""
+        return self.table("fx_withdrawn")

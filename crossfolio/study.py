@@ -20,7 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from crossfolio.operators.regression import OlsFit
-from crossfolio.plans import covariates, groups, implied, ingest, model, panel, shares, whatif
+from crossfolio.plans import covariates, flows, groups, implied, ingest, model, panel, shares, whatif
 from crossfolio.session import materialize
 from crossfolio.sources.tables import Inputs
 
@@ -88,6 +88,10 @@ class Study:
             crosswalk_rows=self.crosswalk_rows,
         )
 
+    def pair_holdings(self, *indicators: str) -> DataFrame:
+        """Total holdings per indicator between all resolved countries, every year."""
+        return flows.pair_holdings(self.survey, self.crosswalk, list(indicators), self.crosswalk_rows)
+
     @cached_property
     def groups(self) -> DataFrame:
         """The country groups, materialised: both member joins and the haven filter read them."""
