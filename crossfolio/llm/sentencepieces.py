@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from .frames import column_udf, rows_of
 
 _SPACE = "▁"
-_PARTS = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
+_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+#: Spaces and then Latin letters or other characters, never both.
+_PARTS = re.compile(f"{_SPACE}*[{_LATIN}]+|{_SPACE}*[^{_SPACE}{_LATIN}]+|{_SPACE}+")
 _LONGEST_KEPT, _KEPT = 48, 400_000
 
 
@@ -54,15 +56,15 @@ class PieceCodec:
         self.longest = max(map(len, self.pieces))
         self._known: dict[str, bytes] = {}
         self._apart: dict[tuple[str, str], bool] = {}
-        #: Pieces may begin with spaces but never hold one after another character.
-        self.by_word = not any(re.search(f"[^{_SPACE}]{_SPACE}", p) for p in self.pieces)
+        #: Whether no piece reaches from one part of a text into the next.
+        self.by_part = all(map(_PARTS.fullmatch, self.pieces))
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit bytes; null is an empty text."""
         if not text:
             return b""
         text = _SPACE + text.replace(" ", _SPACE)
-        parts = _PARTS.findall(text) if self.by_word else [text]
+        parts = _PARTS.findall(text) if self.by_part else [text]
         return b"".join([self._known.get(p) or self._part(p) for p in parts])
 
     def _part(self, part: str) -> bytes:
