@@ -128,7 +128,7 @@ class OlsFit:
         }
 
 
-def _sums(df: DataFrame, keys: list[str], sets: list[list[str]], sums: list[Column]) -> dict[tuple, list]:
+def sums_by_levels(df: DataFrame, keys: list[str], sets: list[list[str]], sums: list[Column]) -> dict[tuple, list]:
     """The sums over each set of keys, in one pass; rows by the set they belong to."""
     marks = [F.grouping(k).alias(f"_all_{k}") for k in keys]
     found: dict[tuple, list] = {tuple(s): [] for s in sets}
@@ -151,8 +151,8 @@ def fit_fixed_effects(
     are aliased. ``panel`` is read three times (levels and means, moments,
     nothing else), so pass a materialised table.
     """
-    levels, means, moments = _moments(panel, target, regressors, effects, in_sample, [])
-    return _solve(moments, target, regressors, effects, levels, means)
+    levels, means, moments = moments_by_levels(panel, target, regressors, effects, in_sample, [])
+    return solve_moments(moments, target, regressors, effects, levels, means)
 
 
 def fit_fixed_effects_by(
@@ -170,18 +170,18 @@ def fit_fixed_effects_by(
     ``panel``; levels absent from a group are aliased in its fit. Groups whose
     sample is empty get no fit.
     """
-    levels, means, moments = _moments(panel, target, regressors, effects, in_sample, [by])
+    levels, means, moments = moments_by_levels(panel, target, regressors, effects, in_sample, [by])
     groups: dict = {}
     for keys, rows in moments.items():
         for row in rows:
             groups.setdefault(row[by], {k: [] for k in moments})[keys].append(row)
     return {
-        value: _solve(own, target, regressors, effects, levels, means)
+        value: solve_moments(own, target, regressors, effects, levels, means)
         for value, own in sorted((item for item in groups.items() if item[0] is not None), key=lambda item: item[0])
     }
 
 
-def _moments(
+def moments_by_levels(
     panel: DataFrame, target: str, regressors: list[str], effects: list[str], in_sample: Column, by: list[str]
 ) -> tuple[dict[str, list], list[float], dict[tuple, list]]:
     """Effect levels, sample means and centred sums, apart for each value of ``by``.
@@ -192,7 +192,7 @@ def _moments(
     columns = regressors + [target]
     sums = [F.sum(F.when(in_sample, F.col(c))).alias(f"_s{i}") for i, c in enumerate(columns)]
     count = F.count(F.when(in_sample, 1)).alias("_n")
-    first = _sums(panel, effects, [[]] + [[e] for e in effects], [count, *sums])
+    first = sums_by_levels(panel, effects, [[]] + [[e] for e in effects], [count, *sums])
     levels = {e: sorted(r[e] for r in first[(e,)] if r[e] is not None) for e in effects}
     total = first[()][0] if first[()] else None
     if total is None or total["_n"] == 0:
@@ -208,40 +208,33 @@ def _moments(
     keys = list(effects) + [c for c in by if c not in effects]
     sets = [()] + [(e,) for e in effects] + list(combinations(effects, 2))
     whole = {s: tuple(k for k in keys if k in s or k in by) for s in sets}
-    found = _sums(panel.where(in_sample), keys, [list(s) for s in dict.fromkeys(whole.values())], products)
+    found = sums_by_levels(panel.where(in_sample), keys, [list(s) for s in dict.fromkeys(whole.values())], products)
     return levels, means, {s: found[whole[s]] for s in sets}
 
 
-def _solve(moments, target, regressors, effects, levels, means) -> OlsFit:
-    """The fit from sums centred on ``means`` (any constants: the intercept is mapped back)."""
+def design_terms(regressors: list[str], effects: list[str], levels: dict[str, list]) -> tuple[list[str], dict[str, dict]]:
+    """All terms in order (intercept, regressors, each effect's levels ascending), and the terms by level."""
+    effect_terms = {e: {level: f"{e}_{level}" for level in levels[e]} for e in effects}
+    return [INTERCEPT, *regressors, *(t for e in effects for t in effect_terms[e].values())], effect_terms
+
+
+def cross_products(moments, regressors, effects, terms, effect_terms) -> tuple[np.ndarray, np.ndarray]:
+    """X'X and X'y over ``terms`` from the sums of :func:`moments_by_levels`, or weighted ones of the same names."""
     k = len(regressors)
     total = moments[()][0]
-    n_obs = int(total["_n"])
-
-    # Term order: intercept, regressors, then each effect's levels ascending.
-    terms = [INTERCEPT] + list(regressors)
-    effect_terms: dict[str, dict] = {}
-    for e in effects:
-        effect_terms[e] = {}
-        for level in levels[e]:
-            effect_terms[e][level] = f"{e}_{level}"
-            terms.append(f"{e}_{level}")
     index = {t: i for i, t in enumerate(terms)}
-    p = len(terms)
-    xtx = np.zeros((p, p))
-    xty = np.zeros(p)
+    xtx = np.zeros((len(terms), len(terms)))
+    xty = np.zeros(len(terms))
     # Core block: index 0 is the intercept, 1..k are the regressors.
-    xtx[0, 0], xty[0], yty = n_obs, total[f"_z{k}"], total[f"_z{k}_{k}"]
+    xtx[0, 0], xty[0] = total["_n"], total[f"_z{k}"]
     for a in range(k):
         xtx[0, a + 1] = total[f"_z{a}"]
         xty[a + 1] = total[f"_z{a}_{k}"]
         for b in range(a, k):
             xtx[a + 1, b + 1] = total[f"_z{a}_{b}"]
-    sampled: dict[str, set] = {e: set() for e in effects}
     for e in effects:
         for row in moments[(e,)]:
             c = index[effect_terms[e][row[e]]]
-            sampled[e].add(row[e])
             xtx[c, c] = xtx[0, c] = row["_n"]
             for a in range(k):
                 xtx[a + 1, c] = row[f"_z{a}"]
@@ -250,26 +243,58 @@ def _solve(moments, target, regressors, effects, levels, means) -> OlsFit:
         for row in moments[(one, other)]:
             xtx[index[effect_terms[one][row[one]]], index[effect_terms[other][row[other]]]] = row["_n"]
     # All blocks were filled above the diagonal only.
-    xtx = np.triu(xtx) + np.triu(xtx, 1).T
+    return np.triu(xtx) + np.triu(xtx, 1).T, xty
+
 
-    # Sequential alias detection: eliminate kept terms in order; a term whose
-    # remaining pivot is negligible next to its own squared norm is aliased.
+def independent_terms(xtx: np.ndarray, scale: np.ndarray | None = None) -> list[int]:
+    """The terms that are no linear combination of the terms kept before them.
+
+    Kept terms are eliminated in order; a term whose remaining pivot is
+    negligible next to its own squared norm is aliased. ``scale`` gives larger
+    norms where the entries carry the rounding of larger sums.
+    """
+    p = len(xtx)
     work = xtx.copy()
-    norms = np.diag(xtx).copy()
+    norms = np.diag(xtx)
+    scale = norms if scale is None else scale
     kept: list[int] = []
     tolerance = ALIAS_ROUNDING * p * np.finfo(float).eps
     for j in range(p):
         pivot = work[j, j]
-        if norms[j] <= 0.0 or pivot <= tolerance * norms[j]:
+        if norms[j] <= 0.0 or pivot <= tolerance * scale[j]:
             continue
         kept.append(j)
         if j + 1 < p:
             factor = work[j + 1:, j] / pivot
             work[j + 1:, j + 1:] -= np.multiply.outer(factor, work[j, j + 1:])
+    return kept
+
+
+def uncentre(kept: list[int], means: list[float], k: int) -> np.ndarray:
+    """Maps estimates on centred regressors to the regressors themselves: only the intercept changes."""
+    transform = np.eye(len(kept))
+    pos = {j: i for i, j in enumerate(kept)}
+    if 0 in pos:
+        for a in range(k):
+            if a + 1 in pos:
+                transform[pos[0], pos[a + 1]] = -means[a]
+    return transform
+
+
+def solve_moments(moments, target, regressors, effects, levels, means, scale: np.ndarray | None = None) -> OlsFit:
+    """The fit from sums centred on ``means`` (any constants: the intercept is mapped back)."""
+    k = len(regressors)
+    total = moments[()][0]
+    n_obs = int(total["_n"])
+    yty = total[f"_z{k}_{k}"]
+    terms, effect_terms = design_terms(regressors, effects, levels)
+    xtx, xty = cross_products(moments, regressors, effects, terms, effect_terms)
+    sampled = {e: {row[e] for row in moments[(e,)]} for e in effects}
+    kept = independent_terms(xtx, scale)
     m = len(kept)
     gram = xtx[np.ix_(kept, kept)]
-    xtx_inv = _spd_inverse(gram)
-    beta_c = _matvec(xtx_inv, xty[kept])
+    xtx_inv = spd_inverse(gram)
+    beta_c = matvec(xtx_inv, xty[kept])
     rss = max(yty - float(np.sum(beta_c * xty[kept])), 0.0)
     # Total sum of squares about the sample's own mean; the centring constant
     # is that mean for a single fit, and the whole sample's mean for a group.
@@ -279,16 +304,10 @@ def _solve(moments, target, regressors, effects, levels, means) -> OlsFit:
     sigma2 = rss / df_res if df_res > 0 else float("nan")
 
     # Map the centred intercept back: b0 = b0c + mean(y) - sum(b_k mean(x_k)).
-    transform = np.eye(m)
-    shift = np.zeros(m)
-    pos = {j: i for i, j in enumerate(kept)}
-    if 0 in pos:
-        shift[pos[0]] = means[k]
-        for a in range(k):
-            if a + 1 in pos:
-                transform[pos[0], pos[a + 1]] = -means[a]
-    beta = _matvec(transform, beta_c) + shift
-    cov = sigma2 * _matmul(_matmul(transform, xtx_inv), transform.T)
+    transform = uncentre(kept, means, k)
+    shift = np.where(np.array(kept) == 0, means[k], 0.0)
+    beta = matvec(transform, beta_c) + shift
+    cov = sigma2 * matmul(matmul(transform, xtx_inv), transform.T)
 
     estimate: dict[str, float | None] = {t: None for t in terms}
     std_error: dict[str, float | None] = {t: None for t in terms}
@@ -320,7 +339,7 @@ def _solve(moments, target, regressors, effects, levels, means) -> OlsFit:
         effect_terms=effect_terms,
         sampled=sampled,
         kept=[terms[j] for j in kept],
-        bread=_matmul(_matmul(transform, xtx_inv), transform.T),
+        bread=matmul(matmul(transform, xtx_inv), transform.T),
     )
 
 
@@ -343,7 +362,7 @@ def clustered_inference(spark: SparkSession, panel: DataFrame, fit: OlsFit, in_s
     ]
     others = [e for e in fit.effects if e != cluster]
     sets = [[k for k in fit.effects if k in (cluster, e)] for e in [cluster, *others]]
-    found = _sums(panel.where(in_sample), fit.effects, sets, sums)
+    found = sums_by_levels(panel.where(in_sample), fit.effects, sets, sums)
     index = {t: i for i, t in enumerate(fit.kept)}
     scores: dict = {}
     for row in found[(cluster,)]:
@@ -364,7 +383,7 @@ def clustered_inference(spark: SparkSession, panel: DataFrame, fit: OlsFit, in_s
         for score in scores.values():
             meat += np.multiply.outer(score, score)
         factor = n_clusters / (n_clusters - 1) * (fit.n_obs - 1) / fit.df_residual
-        cov = factor * _matmul(_matmul(fit.bread, meat), fit.bread)
+        cov = factor * matmul(matmul(fit.bread, meat), fit.bread)
     else:
         cov = None
     for t in fit.terms:
@@ -384,7 +403,7 @@ def clustered_inference(spark: SparkSession, panel: DataFrame, fit: OlsFit, in_s
 # Spark JVM can stall for minutes on a shared machine.
 
 
-def _spd_inverse(a: np.ndarray) -> np.ndarray:
+def spd_inverse(a: np.ndarray) -> np.ndarray:
     """Inverse of a symmetric positive definite matrix by Gauss-Jordan elimination."""
     n = a.shape[0]
     aug = np.hstack([a.astype(float), np.eye(n)])
@@ -396,9 +415,9 @@ def _spd_inverse(a: np.ndarray) -> np.ndarray:
     return aug[:, n:]
 
 
-def _matvec(a: np.ndarray, v: np.ndarray) -> np.ndarray:
+def matvec(a: np.ndarray, v: np.ndarray) -> np.ndarray:
     return np.einsum("ij,j->i", a, v, optimize=False)
 
 
-def _matmul(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def matmul(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.einsum("ij,jk->ik", a, b, optimize=False)

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crossfolio.operators.holdout import holdout_errors
+from crossfolio.operators.poisson import fit_poisson
 from crossfolio.operators.quantiles import approx_quantiles, exact_quantiles
 from crossfolio.operators.regression import (
     COEFFICIENT_SCHEMA,
@@ -53,10 +55,15 @@ FIT_STATS_SCHEMA = T.StructType(
 
 def in_sample() -> Column:
     """A finite log ratio with complete regressors and keys; the rate plays no part."""
-    cond = F.col("share_status") == "ok"
-    for c in [TARGET] + REGRESSORS + KEYS:
+    return (F.col("share_status") == "ok") & _complete([TARGET] + REGRESSORS)
+
+
+def _complete(numbers: list[str]) -> Column:
+    """Finite ``numbers`` and keys that are not null."""
+    cond = F.lit(True)
+    for c in numbers + KEYS:
         cond = cond & F.col(c).isNotNull()
-    for c in [TARGET] + REGRESSORS:
+    for c in numbers:
         cond = cond & (F.abs(c) < float("inf"))  # NaN counts as larger
     return cond
 
@@ -109,6 +116,23 @@ def share_regression_by_year(spark: SparkSession, shares: DataFrame) -> DataFram
     return spark.createDataFrame(rows, BY_YEAR_SCHEMA)
 
 
+def poisson_share_regression(spark: SparkSession, shares: DataFrame) -> DataFrame:
+    """The share model fitted in levels by Poisson pseudo-likelihood, which keeps zero holdings.
+
+    The target is the share over the base share. Standard errors are robust to
+    any variance of it.
+    """
+    levels = shares.withColumn("share_ratio", F.try_divide("share", "base_share"))
+    in_levels = F.col("share_status").isin("ok", "neg_inf") & _complete(["share_ratio"] + REGRESSORS)
+    rows = fit_poisson(levels, "share_ratio", REGRESSORS, EFFECTS, in_levels)
+    return spark.createDataFrame(rows, "term string, estimate double, std_error double")
+
+
+def issuer_holdout_errors(shares: DataFrame, fit: OlsFit) -> DataFrame:
+    """How well the share regression predicts each issuer when fitted on all others."""
+    return holdout_errors(shares, fit, in_sample(), "issuer")
+
+
 def clustered_coefficients(spark: SparkSession, shares: DataFrame, fit: OlsFit, cluster: str = "investor") -> DataFrame:
     """Term inference with standard errors clustered by ``cluster`` (investor by default).
 

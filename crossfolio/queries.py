@@ -218,6 +218,17 @@ def share_regression_with_issuer_effects(spark: SparkSession, root: str) -> Data
     return model.fit_share_regression(Study(spark, root).shares(), model.EFFECTS_WITH_ISSUER).coefficients(spark)
 
 
+def poisson_share_regression(spark: SparkSession, root: str) -> DataFrame:
+    """The share model in levels, zero holdings included: estimates and robust standard errors."""
+    return model.poisson_share_regression(spark, Study(spark, root).shares())
+
+
+def issuer_holdout_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Prediction errors for each issuer, by the share regression fitted on all other issuers."""
+    study = Study(spark, root)
+    return model.issuer_holdout_errors(study.shares(), study.fit())
+
+
 def debt_equity_share_gap(spark: SparkSession, root: str) -> DataFrame:
     """Where investors hold one asset class more than the other: shares in equity and in debt."""
     study = Study(spark, root)
