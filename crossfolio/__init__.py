@@ -9,7 +9,7 @@ driver.
 
 Modules:
 
-* ``sources``   readers and writers (survey, Parquet tables, CSV, Stata files)
+* ``sources``   readers and writers (survey, Parquet tables, CSV)
 * ``functions`` column expressions (safe arithmetic, number parsing, calendars)
 * ``operators`` reusable DataFrame operators (unpivot, lookups, OLS, quantiles)
 * ``plans``     the panel jobs, from ingest to reports

@@ -8,7 +8,6 @@ from crossfolio.functions.calendar import quarter_of_year, quarter_year
 from crossfolio.functions.names import clean_names
 from crossfolio.functions.numeric import (
     NUMBER_PATTERN,
-    guarded_mean,
     is_number_text,
     nan_to_null,
     parse_number,
@@ -20,7 +19,6 @@ from crossfolio.functions.numeric import (
 __all__ = [
     "NUMBER_PATTERN",
     "clean_names",
-    "guarded_mean",
     "is_number_text",
     "nan_to_null",
     "parse_number",

@@ -62,9 +62,3 @@ def parse_number(c: Column | str) -> Column:
 def sum_or_zero(c: Column | str) -> Column:
     """Sum that skips NULLs and is 0 over none (an aggregate expression)."""
     return F.coalesce(F.sum(_col(c)), F.lit(0.0))
-
-
-def guarded_mean(c: Column | str) -> Column:
-    """Mean that is NULL as soon as one input is NULL (an aggregate expression)."""
-    c = _col(c)
-    return F.when(F.count(c) == F.count(F.lit(1)), F.avg(c))

@@ -148,8 +148,8 @@ def fit_fixed_effects(
     """Fits OLS on the rows of ``panel`` where ``in_sample`` holds.
 
     Effect levels are those of the whole ``panel``; levels without sample rows
-    are aliased. ``panel`` is read three times (levels and means, moments,
-    nothing else), so pass a materialised table.
+    are aliased. ``panel`` is read twice (levels and means, then moments),
+    so pass a materialised table.
     """
     levels, means, moments = moments_by_levels(panel, target, regressors, effects, in_sample, [])
     return solve_moments(moments, target, regressors, effects, levels, means)

@@ -2,12 +2,10 @@
 
 * :mod:`crossfolio.sources.tables`  the six raw inputs with declared schemas
 * :mod:`crossfolio.sources.survey`  the wide survey (Parquet or CSV) as all-text columns
-* :mod:`crossfolio.sources.stata`   folders of Stata files, read in parallel
 * :mod:`crossfolio.sources.sink`    overwrite-only Parquet tables
 """
 
 from crossfolio.sources.sink import read_built, write_table
-from crossfolio.sources.stata import read_stata
 from crossfolio.sources.survey import read_survey, read_survey_csv, survey_columns
 from crossfolio.sources.tables import Inputs, read_csv_table
 
@@ -15,7 +13,6 @@ __all__ = [
     "Inputs",
     "read_built",
     "read_csv_table",
-    "read_stata",
     "read_survey",
     "read_survey_csv",
     "survey_columns",

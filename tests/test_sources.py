@@ -1,4 +1,4 @@
-"""Sources and sinks: CSV and Stata readers, the overwrite-only sink, the survey stream."""
+"""Sources and sinks: CSV readers, the overwrite-only sink, the survey stream."""
 
 from __future__ import annotations
 
@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from crossfolio.plans import ingest
 from crossfolio.sources.sink import write_table
-from crossfolio.sources.stata import read_stata
 from crossfolio.sources.survey import read_survey, read_survey_csv
-from crossfolio.sources.tables import FX_QUARTERLY, Inputs
+from crossfolio.sources.tables import Inputs
 from crossfolio.streaming import ingest_survey_stream
 
 RAW_HEADERS = {
@@ -68,18 +67,6 @@ def test_csv_survey_matches_parquet(spark, tiny_root):
     )
 
 
-def test_stata_round_trip(spark, tiny_root):
-    rates = pd.read_parquet(f"{tiny_root}/fx_quarterly.parquet").head(500)
-    folder = scratch()
-    rates.iloc[:250].to_stata(os.path.join(folder, "a.dta"), write_index=False)
-    rates.iloc[250:].to_stata(os.path.join(folder, "b.dta"), write_index=False)
-    got = read_stata(spark, folder, FX_QUARTERLY).toPandas()
-    key = ["iso_currency", "quarter"]
-    left = got.sort_values(key).reset_index(drop=True)
-    right = rates[["quarter", "iso_currency", "fx_per_usd"]].sort_values(key).reset_index(drop=True)
-    pd.testing.assert_frame_equal(left, right, check_dtype=False)
-
-
 def test_sink_overwrites(spark):
     path = os.path.join(scratch(), "table")
     write_table(spark.range(5).withColumn("year", F.lit(2002)), path, partition_by=["year"])
