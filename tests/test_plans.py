@@ -21,7 +21,9 @@ def test_survey_filters_and_columns_reach_the_scan(spark, tiny_root):
     scan_schema = survey_scan[survey_scan.index("ReadSchema: struct<"):].split(">", 1)[0]
     assert "x2002" in scan_schema and "x2019" in scan_schema
     assert "x2001" not in scan_schema and "x2020" not in scan_schema
-    assert "country_name" not in scan_schema and "indicator_name" not in scan_schema
+    # Countries are resolved by code and name, so their names are read; no other name is.
+    for column in ("indicator_name", ",sector_name", "counterpart_sector_name"):
+        assert column not in scan_schema, column
 
 
 def test_fact_plan_has_no_python_and_no_nested_loop(spark, tiny_root):
