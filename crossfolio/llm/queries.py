@@ -13,11 +13,27 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossfolio.operators.lookups import broadcast_if_small
 from crossfolio.session import work_dir
 
-from . import chat, fingerprints, language, nearest, packing, quality, sentencepieces, simhash, token_files, toxicity
-from .frames import column_udf
+from . import (
+    chat,
+    fingerprints,
+    language,
+    lattice,
+    nearest,
+    packing,
+    quality,
+    sentencepieces,
+    simhash,
+    token_files,
+    toxicity,
+    whitening,
+)
+from . import vector_codes as compression
+from .frames import column_udf, materialize
 from .tokens import vocabulary_file
+from .vectors import is_finite
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -127,3 +143,29 @@ def formatted_conversations(spark: SparkSession, root: str) -> DataFrame:
     read = column_udf(digests, "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string")
     back = formatted.withColumn("back", read(F.struct("formatted", "begins", "mask")))
     return back.select("conv_id", "back.*", F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """All vectors with uncorrelated components of equal variance, the first 16 by variance."""
+    whole = lambda x: F.floor(x.cast("double") * 64) + 1_000_000
+    kept = _table(spark, root, "embeddings").where(is_finite("embedding"))
+    return whitening.whiten(kept.select("vec_id", F.transform("embedding", whole).alias("vector")), components=16)
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """The log probability of every document; a tenth is held out from learning."""
+    learned = _fold(10) != 0
+    found = lattice.text_log_probs(_table(spark, root, "documents"), learned, vocabulary_file("piece_bpe_32k.model"))
+    return found.select("doc_id", (~learned).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """All vectors as codes of eight indexes, with their errors and those of equal labels together."""
+    whole = lambda x: F.floor(x.cast("double") * 4096)
+    kept = _table(spark, root, "embeddings").where(is_finite("embedding"))
+    vectors = kept.select("vec_id", "label", F.transform("embedding", whole).alias("vector"))
+    coded, books = compression.compress(vectors)
+    coded = materialize(coded)
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    found = coded.join(broadcast_if_small(by_label), F.col("label").eqNullSafe(F.col("_label")))
+    return found.select("vec_id", "code", "error", "label_error", F.lit(compression.codebooks_digest(books)).alias("codebooks_sha256"))
