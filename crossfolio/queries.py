@@ -15,7 +15,24 @@ from pyspark.sql import functions as F
 
 from crossfolio.operators.lookups import resolve_names
 from crossfolio.operators.reshape import period_columns
-from crossfolio.plans import covariates, flows, groups, implied, ingest, model, panel, reports, run, shares, whatif
+from crossfolio.plans import (
+    bands,
+    breaks,
+    clearing,
+    covariates,
+    elasticity,
+    flows,
+    groups,
+    implied,
+    ingest,
+    lookthrough,
+    model,
+    panel,
+    reports,
+    run,
+    shares,
+    whatif,
+)
 from crossfolio.session import tables_dir
 from crossfolio.sources.sink import write_table
 from crossfolio.sources.survey import survey_columns
@@ -290,6 +307,19 @@ def implied_fx_outside_base(spark: SparkSession, root: str) -> DataFrame:
     return implied.implied_fx_summary(Study(spark, root).implied_wealth("outside"))
 
 
+def market_clearing_fx(spark: SparkSession, root: str) -> DataFrame:
+    """Rates at which investors want to hold exactly each issuer's debt, all issuers of a year together."""
+    study = Study(spark, root)
+    summary = implied.implied_fx_summary(study.implied_wealth("outside"))
+    return clearing.market_clearing_fx(study.shares("outside"), study.fit("outside"), summary)
+
+
+def implied_fx_confidence_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Implied rates per issuer-year with 90 percent bands over random choices of the investors."""
+    study = Study(spark, root)
+    return bands.implied_fx_bands(spark, study.shares(), implied.implied_fx_summary(study.implied_wealth()))
+
+
 def equity_implied_fx_summary(spark: SparkSession, root: str) -> DataFrame:
     """Actual and implied rate per issuer-year, with demand and shares taken from equity holdings."""
     return implied.implied_fx_summary(Study(spark, root, indicator=panel.EQUITY_INDICATOR).implied_wealth())
@@ -384,6 +414,25 @@ def mirror_holdings_check(spark: SparkSession, root: str) -> DataFrame:
     return flows.mirror_holdings(Study(spark, root).pair_holdings(panel.DEBT_INDICATOR, flows.LIABILITY_INDICATOR))
 
 
+def haven_look_through(spark: SparkSession, root: str) -> DataFrame:
+    """Debt holdings traced through tax havens to the countries where these invest."""
+    study = Study(spark, root)
+    pairs = study.pair_holdings(study.indicator).withColumnsRenamed({"country_iso3": "investor", "counterpart_iso3": "issuer"})
+    return lookthrough.haven_look_through(pairs, groups.members(study.groups, "tax_haven"))
+
+
+def holdings_fx_elasticity(spark: SparkSession, root: str) -> DataFrame:
+    """How debt holdings respond to the issuer's exchange rate and GDP, net of pair and investor-year effects."""
+    study = Study(spark, root)
+    pairs = study.pair_holdings(study.indicator).withColumnsRenamed({"country_iso3": "investor", "counterpart_iso3": "issuer"})
+    return elasticity.holdings_fx_elasticity(spark, elasticity.holdings_panel(pairs, study.gravity, study.fx))
+
+
+def survey_series_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Level shifts and changes of growth in every series of the survey."""
+    return breaks.survey_series_breaks(breaks.series_values(Inputs(spark, root).survey()))
+
+
 # --- reports --------------------------------------------------------------
 
 

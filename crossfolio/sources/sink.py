@@ -29,7 +29,8 @@ def read_built(spark: SparkSession, path: str) -> DataFrame:
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     folder = hadoop.Path(path)
     store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = sorted((entry.getPath().toString() for entry in store.listStatus(folder)), reverse=True)
+    entries = store.listStatus(folder) if store.exists(folder) else []
+    versions = sorted((entry.getPath().toString() for entry in entries), reverse=True)
     for version in versions:
         if store.exists(hadoop.Path(f"{version}/_SUCCESS")):
             return spark.read.parquet(version)
