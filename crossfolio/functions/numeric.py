@@ -46,17 +46,18 @@ def trimmed(c: Column | str) -> Column:
 
 def is_number_text(c: Column | str) -> Column:
     """True when the text is a plain or exponent-notation number of finite size."""
-    return _col(c).isNotNull() & parse_number(c).isNotNull()
+    t = trimmed(c)
+    return t.isNotNull() & t.rlike(NUMBER_PATTERN) & (F.abs(t.try_cast("double")) < float("inf"))
 
 
 def parse_number(c: Column | str) -> Column:
     """The number a text cell holds, NULL for anything else (C, -, n.a., blank).
 
-    A number too large for a double is NULL as well. NULL means exactly "not a
-    number", so filter on the parsed value instead of matching the pattern twice.
+    A number too large for a double is NULL as well. The pattern stands in the
+    expression once, so that a filter, where Spark shares no work between
+    equal parts, matches it once per cell.
     """
-    t = trimmed(c)
-    return F.nullif(F.nullif(F.regexp_substr(t, F.lit(NUMBER_PATTERN)).try_cast("double"), F.lit(float("inf"))), F.lit(float("-inf")))
+    return F.when(is_number_text(c), trimmed(c).try_cast("double"))
 
 
 def sum_or_zero(c: Column | str) -> Column:

@@ -101,23 +101,27 @@ class Inputs:
     """The raw tables of one study folder, as ``<root>/<name>.parquet`` or ``.csv``.
 
     With ``csv`` all of them are CSV; the survey may then be a folder of several
-    exports. Texts may hold line breaks.
+    exports. Unquoted empty fields and ``null_value`` are NULL there. Large files are
+    split over tasks, unless ``multi_line`` allows line breaks in texts: then one
+    task reads each file.
     """
 
     spark: SparkSession
     root: str
     csv: bool = False
+    null_value: str = "NA"
+    multi_line: bool = False
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}.{'csv' if self.csv else 'parquet'}"
 
     def survey(self) -> DataFrame:
         path = self.path("portfolio_survey")
-        return read_survey_csv(self.spark, path, multi_line=True) if self.csv else read_survey(self.spark, path)
+        return read_survey_csv(self.spark, path, self.null_value, self.multi_line) if self.csv else read_survey(self.spark, path)
 
     def table(self, name: str) -> DataFrame:
         if self.csv:
-            return read_csv_table(self.spark, self.path(name), SCHEMAS[name], multi_line=True)
+            return read_csv_table(self.spark, self.path(name), SCHEMAS[name], self.null_value, self.multi_line)
         return read_parquet_table(self.spark, self.path(name), SCHEMAS[name])
 
     def economies(self) -> DataFrame:

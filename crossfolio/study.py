@@ -10,7 +10,9 @@ the bilateral aggregation is one lazy plan, so filters and column pruning
 reach the scan.
 
 ``indicator`` picks the survey indicator analysed: total debt securities by
-default, or total equity for the same pipeline over equity holdings.
+default, or total equity for the same pipeline over equity holdings. Options
+for reading, such as ``csv=True``, are those of
+:class:`~crossfolio.sources.tables.Inputs`.
 """
 
 from __future__ import annotations
@@ -35,10 +37,10 @@ class Study:
         mover: str = whatif.MOVER,
         host: str = whatif.HOST,
         indicator: str = panel.DEBT_INDICATOR,
-        csv: bool = False,
+        **reading,
     ):
         self.spark = spark
-        self.inputs = Inputs(spark, root, csv)
+        self.inputs = Inputs(spark, root, **reading)
         self.indicator = indicator
         self.mover = mover
         self.host = host

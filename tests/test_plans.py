@@ -62,3 +62,24 @@ def test_results_do_not_depend_on_partition_count(spark, tiny_root):
     assert len(few) == len(many)
     for a, b in zip(few, many):
         assert a[:3] == b[:3] and abs(a[3] - b[3]) <= 1e-9 * max(1.0, abs(a[3]))
+
+
+def test_cell_audit_matches_the_number_pattern_once(spark, tiny_root):
+    from crossfolio.plans.ingest import survey_cell_audit
+
+    text = plan_text(survey_cell_audit(Study(spark, tiny_root).survey))
+    assert text.count("RLIKE") == 1
+
+
+def test_csv_files_are_split_over_tasks(spark, tmp_path):
+    # Made-up exports: one file large enough for several tasks.
+    rows = spark.range(20_000).selectExpr("id as imf_code", "'AAA' as iso3", "concat('Country, ', id) as name", "cast(null as string) as name_pattern")
+    rows.coalesce(1).write.option("header", True).csv(f"{tmp_path}/economies.csv")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+        split, whole = (Study(spark, str(tmp_path), csv=True, multi_line=m).economies for m in (False, True))
+        tasks = lambda df: df.selectExpr("spark_partition_id()").distinct().count()
+        assert tasks(split) > 1 == tasks(whole) and split.exceptAll(whole).count() == 0 and split.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
