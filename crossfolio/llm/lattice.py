@@ -24,6 +24,7 @@ import functools
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -251,18 +252,22 @@ def text_log_probs(
             _word_scores(vocabulary, pieces, known), "word binary, uses long, known boolean, base double, scores array<float>"
         )
     )
-    frequent = scored.where(F.col("uses") >= F.lit(FREQUENT * (row[2 * size + 1] or 0))).drop("uses")
-    head = spark.sparkContext.broadcast({bytes(r.word): (r.known, r.base, *r.scores) for r in frequent.collect()})
+    frequent = scored.where(F.col("uses") >= F.lit(FREQUENT * (row[2 * size + 1] or 0))).collect()
+    places = {bytes(r.word): i for i, r in enumerate(frequent)}
+    # The last row is for words that are not in the table.
+    table = np.array([(r.known, r.base, *r.scores) for r in frequent] + [(0.0,) * (size + 2)])
     parts = source.select("key", "text").mapInArrow(
-        _text_parts(head, size), "row long, key long, word binary, n long, tokens long, known long, base double, part array<double>"
+        _text_parts(spark.sparkContext.broadcast((places, table))), "row long, key long, word binary, tokens long, part array<double>"
     )
-    joined = parts.join(scored.select("word", F.col("known").alias("_known"), F.col("base").alias("_base"), "scores"), "word", "left")
+    joined = parts.join(scored.drop("uses"), "word", "left")
+    columns = [F.col("known").cast("double"), F.col("base"), *[F.get("scores", F.lit(k)) for k in range(size)]]
+    total_of = lambda i: F.sum(F.coalesce(F.get("part", F.lit(i)), columns[i]))
     sums = joined.groupBy("row").agg(
         F.max("key").alias("doc_id"),
         F.sum("tokens").alias("n_tokens"),
-        F.sum(F.coalesce("known", F.when(F.col("_known"), F.col("n")).otherwise(0))).alias("n_known"),
-        F.sum(F.coalesce("base", F.col("n") * F.col("_base"))).alias("base_score"),
-        *[F.sum(F.coalesce(F.get("part", F.lit(k)), F.col("n") * F.get("scores", F.lit(k)))).alias(f"s{k}") for k in range(size)],
+        total_of(0).cast("long").alias("n_known"),
+        total_of(1).alias("base_score"),
+        *[total_of(k + 2).alias(f"s{k}") for k in range(size)],
     )
     ways = [F.col(f"s{k}") + F.lit(math.log(max(n, 1) / max(total, 1))) for k, n in enumerate(texts)]
     best = F.greatest(*ways) if size > 1 else ways[0]
@@ -358,35 +363,39 @@ def _word_scores(vocabulary: str, scores: np.ndarray, known: Known) -> Callable:
     return run
 
 
-_PARTS = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.float64())]
+_PARTS = {"row": pa.int64(), "key": pa.int64(), "word": pa.binary(), "tokens": pa.int64(), "part": pa.list_(pa.float64())}
 
 
-def _text_parts(head: Broadcast, size: int) -> Callable:
+def _text_parts(head: Broadcast) -> Callable:
     """Sums each text's frequent words; the others follow in rows of their own."""
 
+    def batch(**columns) -> pa.RecordBatch:
+        size = len(columns["row"])
+        arrays = [pa.array(columns[c], t) if c in columns else pa.nulls(size, t) for c, t in _PARTS.items()]
+        return pa.RecordBatch.from_arrays(arrays, names=list(_PARTS))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, rows = head.value, []
+        places, table = head.value
+        texts, rows, rare = [], [], []
 
-        def batch() -> pa.RecordBatch:
-            names = ["row", "key", "word", "n", "tokens", "known", "base", "part"]
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _PARTS)], names=names)
+        def written() -> Iterator[pa.RecordBatch]:
+            # A text's own row takes part in the join under a name that no word has.
+            number, key, tokens, part = zip(*texts)
+            yield batch(row=number, key=key, word=[b" %d" % n for n in number], tokens=tokens, part=part)
+            yield batch(row=np.concatenate(rows), word=rare)
 
         first = TaskContext.get().partitionId() << 40
         for number, (key, text) in enumerate(rows_of(batches), first):
             words = words_of(text)
-            sums = [0.0] * (size + 2)
-            for word, n in Counter(words).items():
-                found = frequent.get(word)
-                if found is None:
-                    rows.append((number, None, word, n, None, None, None, None))
-                else:
-                    sums = [s + n * x for s, x in zip(sums, found)]
-            # Its own row takes part in the join under a name that no word has.
-            rows.append((number, key, b" %d" % number, 0, len(words), int(sums[0]), sums[1], sums[2:]))
-            if len(rows) >= 50_000:
-                yield batch()
-                rows.clear()
-        if rows:
-            yield batch()
+            at = np.fromiter(map(places.get, words, repeat(-1)), dtype=np.int64, count=len(words))
+            others = np.flatnonzero(at < 0)
+            texts.append((number, key, len(words), table[at].sum(axis=0)))
+            rows.append(np.full(len(others), number))
+            rare += [words[i] for i in others.tolist()]
+            if len(rare) >= 50_000 or len(texts) >= 10_000:
+                yield from written()
+                texts, rows, rare = [], [], []
+        if texts:
+            yield from written()
 
     return run
