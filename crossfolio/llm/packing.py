@@ -157,7 +157,13 @@ def sequences(documents: Iterator[Piece], capacity: int) -> Iterator[list[Piece]
 
 
 def pack_documents(
-    documents: DataFrame, vocabulary: str, end_id: int, capacity: int = 2048, key: str = "doc_id", text: str = "text"
+    documents: DataFrame,
+    vocabulary: str,
+    end_id: int,
+    capacity: int = 2048,
+    key: str = "doc_id",
+    text: str = "text",
+    ordinary: bool = False,
 ) -> DataFrame:
     """Packs the token ids of all documents into sequences.
 
@@ -167,16 +173,18 @@ def pack_documents(
     ``doc_tokens`` (ids of the whole document), ``sequence_id`` and ``offset``
     in that sequence. Sequences have ``capacity`` ids, but for a few of each
     task whose length is a power of two. Each task packs the documents that it
-    reads, so nothing is shuffled. Repeated keys are documents of their own.
+    reads, so nothing is shuffled. Repeated keys are documents of their own, and an
+    empty table gives no piece. A special token's string in a text gives that
+    token, unless texts are taken as ``ordinary`` ones throughout.
     """
     return documents.select(F.col(key).cast("long"), F.col(text)).mapInArrow(
-        _packer(vocabulary, end_id, capacity), "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+        _packer(vocabulary, end_id, capacity, ordinary), "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     )
 
 
-def _packer(vocabulary: str, end_id: int, capacity: int) -> Callable:
+def _packer(vocabulary: str, end_id: int, capacity: int, ordinary: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(vocabulary).encode
+        encode = word_encoder(vocabulary, ordinary).encode
         end = end_id.to_bytes(4, "little")
         encoded = ((key, encode(text) + end) for key, text in rows_of(batches))
         documents = (Piece(key, 0, ids, len(ids) // 4) for key, ids in encoded)

@@ -99,7 +99,14 @@ class _Writer:
 
 
 def write_token_files(
-    documents: DataFrame, folder: str, vocabulary: str, end_id: int, length: int = 2048, key: str = "doc_id", text: str = "text"
+    documents: DataFrame,
+    folder: str,
+    vocabulary: str,
+    end_id: int,
+    length: int = 2048,
+    key: str = "doc_id",
+    text: str = "text",
+    ordinary: bool = False,
 ) -> DataFrame:
     """Writes the ids of all documents in ascending key order below ``folder``.
 
@@ -109,11 +116,12 @@ def write_token_files(
     files before it), ``n_tokens``. Each attempt of a task writes files of its
     own and only those of the attempt that counted are listed. Rows with equal
     keys are documents of their own, in text order; an empty table gives no
-    file.
+    file. A special token's string in a text gives that token, unless texts are
+    taken as ``ordinary`` ones throughout.
     """
     source = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     ordered = in_key_order(source, "doc_id", ["doc_id", "text"]).select("doc_id", "text", "home")
-    files = materialize(ordered.mapInArrow(_writer(folder, vocabulary, end_id, length), "home int, path string, n_tokens long"))
+    files = materialize(ordered.mapInArrow(_writer(folder, vocabulary, end_id, length, ordinary), "home int, path string, n_tokens long"))
     rows, start = [], 0
     for row in sorted(files.collect()):  # one row for each partition
         rows.append((row.path, start, row.n_tokens))
@@ -121,11 +129,11 @@ def write_token_files(
     return documents.sparkSession.createDataFrame(rows, "path string, start long, n_tokens long")
 
 
-def _writer(folder: str, vocabulary: str, end_id: int, length: int) -> Callable:
+def _writer(folder: str, vocabulary: str, end_id: int, length: int, ordinary: bool) -> Callable:
     schema = pa.schema([("home", pa.int32()), ("path", pa.string()), ("n_tokens", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(vocabulary)
+        encoder = word_encoder(vocabulary, ordinary)
         wide = max(encoder.tokenizer.get_vocab_size(), end_id + 1) > 1 << 16
         end = end_id.to_bytes(4, "little")
         at, writer, done = None, None, []

@@ -18,7 +18,7 @@ _SPACE = "\t-\r \x85\xa0  -     　"
 
 #: Letters whose words can go straight to the vocabulary's merges.
 _LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
-_PARTS = re.compile(f" ?[{_LATIN}]+(?=[ .,\n]|$)|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_PARTS = re.compile(f"\n(?=[{_LATIN}])| ?[{_LATIN}]+(?=[ .,\n]|$)|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _WORD = re.compile(f" ?[{_LATIN}]+")
 
 #: Parts longer than this are encoded each time, so that the memory is bounded.
@@ -28,19 +28,21 @@ _LONGEST_KEPT = 48
 class WordEncoder(dict):
     """Ids of texts as little-endian unsigned 32-bit bytes.
 
-    Equal to ``Tokenizer.encode(text, add_special_tokens=False)`` with the
-    strings of special tokens taken as ordinary text. At most ``kept`` parts
-    are remembered; then the memory starts afresh.
+    Equal to ``Tokenizer.encode(text, add_special_tokens=False)``: the string of a
+    special token in a text gives that token. With ``ordinary`` it is text like any
+    other. At most ``kept`` parts are remembered; then the memory starts afresh.
     """
 
-    def __init__(self, path: str, kept: int = 1_000_000):
+    def __init__(self, path: str, ordinary: bool = False, kept: int = 1_000_000):
         super().__init__()
         from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = ordinary
         self.kept = kept
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self._special = None if ordinary or not special else re.compile("|".join(special), re.IGNORECASE)
         self._merge = self.tokenizer.model.tokenize
         # A word of letters is one unit for the merges, so it can go to them
         # directly, written the way that the vocabulary writes it.
@@ -51,6 +53,9 @@ class WordEncoder(dict):
             self._written[ord(c)] = written(plain)[0][0]
         if not self.tokenizer.encode(" ", add_special_tokens=False).ids:
             self._written[ord(" ")] = ""  # white space is dropped
+        self._space = self._written[ord(" ")]
+        #: Whether the letters A-Z and a-z are written as they are.
+        self._plain = all(chr(c) == w for c, w in self._written.items() if 64 < c < 128)
 
     def __missing__(self, part: str) -> bytes:
         if len(part) > _LONGEST_KEPT:
@@ -65,10 +70,13 @@ class WordEncoder(dict):
         return array("I", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
 
     def _merged(self, word: str) -> bytes:
-        return array("I", [t.id for t in self._merge(word.translate(self._written))]).tobytes()
+        written = self._space + word[1:] if self._plain and word[0] == " " and word.isascii() else word.translate(self._written)
+        return array("I", [t.id for t in self._merge(written)]).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text``; null is an empty text."""
+        if self._special and text and self._special.search(text):
+            return self._whole(text)
         return b"".join(map(self.__getitem__, _PARTS.findall(text or "")))
 
 
@@ -78,6 +86,6 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 
 
 @functools.cache
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, ordinary: bool = False) -> WordEncoder:
     """The encoder of a vocabulary file; each Python worker keeps one."""
-    return WordEncoder(path)
+    return WordEncoder(path, ordinary)
