@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import functools
 import re
-from bisect import bisect_left
+from itertools import chain
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -62,13 +62,12 @@ def parse(text: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(body)) for role, body in _TURN.findall(text)]
 
 
-def token_mask(offsets: list[tuple[int, int]], spans: list[int]) -> list[bool]:
-    """For each token, whether it lies in a span."""
-    mask = np.zeros(len(offsets), dtype=bool)
-    begins = [begin for begin, _ in offsets]
-    for begin, end in zip(spans[::2], spans[1::2]):
-        mask[bisect_left(begins, begin) : bisect_left(begins, end)] = True
-    return mask.tolist()
+def token_mask(begins: np.ndarray, spans: list[int]) -> np.ndarray:
+    """For each token, by the character where it begins, whether it lies in a span."""
+    mask = np.zeros(len(begins), dtype=bool)
+    for begin, end in np.searchsorted(begins, spans).reshape(-1, 2):
+        mask[begin:end] = True
+    return mask
 
 
 @functools.cache
@@ -85,22 +84,24 @@ def format_conversations(
     conversations: DataFrame, vocabulary: str, key: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text"
 ) -> DataFrame:
     """One row per conversation: ``conv_id``, ``formatted``, ``ids``, ``begins``
-    (the character where each token begins) and ``mask`` (true where the loss
-    counts).
+    (the character where each token begins) and ``mask`` (1 where the loss
+    counts, else 0). The last three are binary: little-endian unsigned 32-bit
+    numbers and, for the mask, a byte per token.
 
     Turns are in order of ``turn``, then of role and text, nulls first. A null
     role or text is an empty one. The control strings have the ids that follow
-    the vocabulary's. A conversation is one row, so it has to fit into one.
+    the vocabulary's. A conversation is one row, so it has to fit into one. An empty
+    table gives no row.
     """
     turns = F.sort_array(F.collect_list(F.struct(F.col(turn).alias("turn"), F.col(role).alias("role"), F.col(text).alias("text"))))
     whole = conversations.groupBy(F.col(key).cast("long").alias("conv_id")).agg(turns.alias("turns"))
     return whole.select("conv_id", "turns.role", "turns.text").mapInArrow(
-        _formatter(vocabulary), "conv_id long, formatted string, ids array<int>, begins array<int>, mask array<boolean>"
+        _formatter(vocabulary), "conv_id long, formatted string, ids binary, begins binary, mask binary"
     )
 
 
 def _formatter(vocabulary: str) -> Callable:
-    kinds = [pa.int64(), pa.string(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.bool_())]
+    kinds = [pa.int64(), pa.string(), pa.binary(), pa.binary(), pa.binary()]
     names = ["conv_id", "formatted", "ids", "begins", "mask"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,23 +111,21 @@ def _formatter(vocabulary: str) -> Callable:
             for key, roles, texts in rows_of(iter([batch])):
                 formatted, spans = render(list(zip(roles, texts)))
                 encoded = tokenizer.encode(formatted, add_special_tokens=False)
-                rows.append((key, formatted, encoded.ids, [b for b, _ in encoded.offsets], token_mask(encoded.offsets, spans)))
+                ids = np.array(encoded.ids, dtype="<u4")
+                begins = np.fromiter(chain.from_iterable(encoded.offsets), dtype="<u4", count=2 * len(ids))[::2]
+                rows.append((key, formatted, ids.tobytes(), begins.tobytes(), token_mask(begins, spans).tobytes()))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
     return run
 
 
-def learned_text(formatted: str, begins: list[int], mask: list[bool]) -> str:
+def learned_text(formatted: str, begins: bytes, mask: bytes) -> str:
     """The text under the mask, unescaped.
 
     A run of masked tokens is one turn's text; it ends where the next token begins.
     """
-    parts, start = [], None
-    for begin, learned in zip([*begins, len(formatted)], [*mask, False]):
-        if learned and start is None:
-            start = begin
-        elif not learned and start is not None:
-            parts.append(unescape(formatted[start:begin]))
-            start = None
-    return "".join(parts)
+    places = np.append(np.frombuffer(begins, dtype="<u4"), len(formatted))
+    turns = np.flatnonzero(np.diff(np.frombuffer(mask, dtype=np.int8), prepend=0, append=0))
+    edges = places[turns].tolist()
+    return "".join(unescape(formatted[begin:end]) for begin, end in zip(edges[::2], edges[1::2]))
