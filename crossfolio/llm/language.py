@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .frames import column_udf, rows_of, sample_per_group
@@ -87,8 +87,8 @@ def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays(columns, names=["lang", "profile"])
 
 
-def with_language(documents: DataFrame, prototypes: dict[str, np.ndarray], text: str = "text") -> DataFrame:
-    """``documents`` with ``lang_pred`` and ``score``, replacing columns so named.
+def language_of(text: Column | str, prototypes: dict[str, np.ndarray]) -> Column:
+    """The language of a text column and its score, as a structure of ``lang`` and ``score``.
 
     The language is that of the nearest prototype, the first in name order if
     several are equally near, and the score its cosine (0 at least). A text
@@ -106,5 +106,16 @@ def with_language(documents: DataFrame, prototypes: dict[str, np.ndarray], text:
         best = int(cosines.argmax())
         return {"lang": names[best], "score": min(1.0, max(0.0, float(cosines[best])))}
 
-    found = documents.withColumn("_found", column_udf(nearest, "lang string, score double")(text))
-    return found.withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found")
+    return column_udf(nearest, "lang string, score double")(text)
+
+
+def with_language(documents: DataFrame, prototypes: dict[str, np.ndarray], text: str = "text") -> DataFrame:
+    """``documents`` with ``lang_pred`` and ``score`` by :func:`language_of`, replacing columns so named.
+
+    Repeated rows each get their result, and an empty table stays empty.
+    """
+    name = "_found"
+    while name in documents.columns:
+        name += "_"
+    found = documents.withColumn(name, language_of(text, prototypes))
+    return found.withColumns({"lang_pred": F.col(name)["lang"], "score": F.col(name)["score"]}).drop(name)

@@ -29,7 +29,7 @@ _SPACE = "▁"
 _LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 #: Spaces and then Latin letters or other characters, never both.
 _PARTS = re.compile(f"{_SPACE}*[{_LATIN}]+|{_SPACE}*[^{_SPACE}{_LATIN}]+|{_SPACE}+")
-_LONGEST_KEPT, _KEPT = 48, 400_000
+_LONGEST_KEPT, _KEPT = 48, 200_000
 
 
 class PieceCodec:
@@ -61,22 +61,30 @@ class PieceCodec:
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit bytes; null is an empty text."""
-        if not text:
-            return b""
-        text = _SPACE + text.replace(" ", _SPACE)
-        parts = _PARTS.findall(text) if self.by_part else [text]
-        return b"".join([self._known.get(p) or self._part(p) for p in parts])
-
-    def _part(self, part: str) -> bytes:
-        ids = b"".join(self.search(part))
-        if len(part) <= _LONGEST_KEPT:
-            if len(self._known) >= _KEPT:
-                self._known.clear()
-            self._known[part] = ids
-        return ids
+        return b"".join(self.search(_SPACE + text.replace(" ", _SPACE))) if text else b""
 
     def search(self, text: str) -> Iterator[bytes]:
-        """The ids of ``text``, in stretches as soon as they are final."""
+        """The ids of a marked text, in stretches as soon as they are final.
+
+        The window moves over the whole text. Between letters and other characters no
+        piece reaches across, so all paths meet there and what lies before is
+        final. From such a place a part that was searched before is taken in one step.
+        """
+        for part in _PARTS.finditer(text) if self.by_part else [re.match("(?s).*", text)]:
+            part = part[0]
+            ids = self._known.get(part)
+            if ids is not None:
+                yield ids
+            elif len(part) > _LONGEST_KEPT:
+                yield from self._steps(part)
+            else:
+                if len(self._known) >= _KEPT:
+                    self._known.clear()
+                ids = self._known[part] = b"".join(self._steps(part))
+                yield ids
+
+    def _steps(self, text: str) -> Iterator[bytes]:
+        """Searches a text character by character; ids leave the window where all paths meet."""
         pieces, longest, apart = self.pieces, self.longest, self._apart.get
         #: The piece that ends at each place since ``base``.
         back: list[str] = [""]
@@ -91,7 +99,7 @@ class PieceCodec:
                     if self.stay_apart(before, piece) if known is None else known:
                         back.append(piece)
                         break
-            if end - base >= 8 * longest:
+            if end - base >= 2 * longest:
                 boundary = self._meeting(back, base, end)
                 if boundary > base:
                     yield self._ids(back, base, boundary)

@@ -16,7 +16,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .frames import column_udf, rows_of, sample_per_group
@@ -84,7 +84,9 @@ def fit_toxicity(
 
     ``labels`` gives the confirmed ones (label 1) and, by their share among
     its rows, the class prior. The unlabelled text is a sample of
-    ``documents``. Without a toxic example every text scores 0.
+    ``documents``; with ``unlabelled`` at their number all are used, and the driver
+    then holds the word numbers of every text. Without a toxic example every text
+    scores 0.
     """
     known = labels.where(F.col(label).isNotNull()).select(key, F.col(label).alias("kind"))
     total, positive = known.agg(F.count("*"), F.count(F.when(F.col("kind") == 1, 1))).first()
@@ -115,6 +117,14 @@ def scorer(weights: np.ndarray) -> Callable[[str | None], float]:
     return lambda text: float(1 / (1 + np.exp(-min(30.0, max(-30.0, float(weights[word_bins(text)].sum() + weights[-1]))))))
 
 
+def toxicity_of(text: Column | str, weights: np.ndarray) -> Column:
+    """The score of a text column, from 0 to 1 for toxic."""
+    return column_udf(scorer(weights), "double")(text)
+
+
 def with_toxicity(documents: DataFrame, weights: np.ndarray, text: str = "text") -> DataFrame:
-    """``documents`` with ``score``, from 0 to 1 for toxic, replacing a column so named."""
-    return documents.withColumn("score", column_udf(scorer(weights), "double")(text))
+    """``documents`` with ``score``, from 0 to 1 for toxic, replacing a column so named.
+
+    Repeated rows each get their score, and an empty table stays empty.
+    """
+    return documents.withColumn("score", toxicity_of(text, weights))
