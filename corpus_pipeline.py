@@ -2,7 +2,10 @@
 
 Each stage takes ``(spark, docs, root)`` and returns a DataFrame, which is
 written as Parquet and read again as the next stage's documents. The filtering
-stages return the columns of ``documents``. ``root`` also holds ``labels``.
+stages return the rows that they keep as they are, with any columns beside
+``doc_id``, ``text`` and ``lang``; an empty table passes through. A null text is an
+empty one: it has no language, so the first stage drops it. ``root`` also holds
+``labels``.
 """
 
 from __future__ import annotations
@@ -10,29 +13,36 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crossfolio.llm import language, packing, simhash, toxicity
 from crossfolio.llm.tokens import vocabulary_file
-from crossfolio.session import work_dir
+from crossfolio.session import materialize, work_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents in no learned language: without a letter, or like none."""
-    found = language.with_language(docs.withColumnsRenamed({"score": "_score"}), language.fit_languages(docs))
-    return found.where("lang_pred != 'und' and score > 0").select(*docs.columns)
+    found = language.language_of("text", language.fit_languages(docs))
+    return docs.where(found["score"] > 0)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents more likely toxic than not."""
     weights = toxicity.fit_toxicity(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return toxicity.with_toxicity(docs, weights).where("score < 0.5").select(*docs.columns)
+    return docs.where(toxicity.toxicity_of("text", weights) < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the document with the smallest number of each class of near copies."""
+    """Keeps the document with the smallest number of each class of near copies.
+
+    Of rows that share that number, one stays for each text.
+    """
     classes = simhash.near_duplicate_classes(docs, words=3, max_bits=2)
-    first = classes.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    first = classes.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    kept = materialize(first.groupBy("doc_id").agg(F.count("*").alias("rows")))
+    single = F.col("rows") == 1
+    one, several = (docs.join(k, docs["doc_id"].eqNullSafe(k["doc_id"]), "left_semi") for k in (kept.where(single), kept.where(~single)))
+    return one.unionByName(several.dropDuplicates(["doc_id", "text"]))
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
