@@ -29,7 +29,9 @@ _SPACE = "▁"
 _LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 #: Spaces and then Latin letters or other characters, never both.
 _PARTS = re.compile(f"{_SPACE}*[{_LATIN}]+|{_SPACE}*[^{_SPACE}{_LATIN}]+|{_SPACE}+")
-_LONGEST_KEPT, _KEPT = 48, 200_000
+_LONGEST_KEPT = 48
+#: Words in each of two memories, the older of which is given up when the other is full; and pairs of pieces.
+_KEPT, _PAIRS = 180_000, 400_000
 
 
 class PieceCodec:
@@ -55,6 +57,7 @@ class PieceCodec:
         self.rank = {p: -model.get_score(i) for p, i in self.pieces.items()}
         self.longest = max(map(len, self.pieces))
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._apart: dict[tuple[str, str], bool] = {}
         #: Whether no piece reaches from one part of a text into the next.
         self.by_part = all(map(_PARTS.fullmatch, self.pieces))
@@ -73,15 +76,17 @@ class PieceCodec:
         for part in _PARTS.finditer(text) if self.by_part else [re.match("(?s).*", text)]:
             part = part[0]
             ids = self._known.get(part)
-            if ids is not None:
-                yield ids
-            elif len(part) > _LONGEST_KEPT:
+            if ids is None and len(part) > _LONGEST_KEPT:
                 yield from self._steps(part)
-            else:
+                continue
+            if ids is None:
+                ids = self._older.get(part)
+                if ids is None:
+                    ids = b"".join(self._steps(part))
                 if len(self._known) >= _KEPT:
-                    self._known.clear()
-                ids = self._known[part] = b"".join(self._steps(part))
-                yield ids
+                    self._known, self._older = {}, self._known
+                self._known[part] = ids
+            yield ids
 
     def _steps(self, text: str) -> Iterator[bytes]:
         """Searches a text character by character; ids leave the window where all paths meet."""
@@ -131,7 +136,7 @@ class PieceCodec:
 
     def stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the joint text of two pieces gives just these two."""
-        if len(self._apart) >= _KEPT:
+        if len(self._apart) >= _PAIRS:
             self._apart.clear()
         found = self._apart[left, right] = self._merged(left + right) == [left, right]
         return found
