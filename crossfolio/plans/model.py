@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crossfolio.operators.holdout import holdout_errors
+from crossfolio.operators.instruments import instrumented_fit
 from crossfolio.operators.poisson import fit_poisson
 from crossfolio.operators.quantiles import approx_quantiles, exact_quantiles
 from crossfolio.operators.regression import (
@@ -24,6 +25,7 @@ from crossfolio.operators.regression import (
     fit_fixed_effects_by,
 )
 from crossfolio.operators.reshape import dummy_encode
+from crossfolio.session import materialize
 
 TARGET = "ln_shares"
 REGRESSORS = ["dist", "comlang", "gdp", "gdp_cap"]
@@ -32,6 +34,8 @@ EFFECTS = ["investor", "year"]
 # attraction is absorbed, and the pair covariates are identified within issuers.
 EFFECTS_WITH_ISSUER = ["investor", "year", "issuer"]
 KEYS = ["investor", "issuer", "year"]
+# How far back the GDP lies that stands in for today's.
+YEARS_BEFORE = 2
 QUANTILE_PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
 
 FIT_STATS_SCHEMA = T.StructType(
@@ -128,6 +132,25 @@ def poisson_share_regression(spark: SparkSession, shares: DataFrame) -> DataFram
     return spark.createDataFrame(rows, "term string, estimate double, std_error double")
 
 
+def instrumented_share_regression(
+    spark: SparkSession, shares: DataFrame, gravity: DataFrame, years_before: int = YEARS_BEFORE
+) -> DataFrame:
+    """The share regression with the issuer's GDP instrumented by its GDP some years before.
+
+    Demand for an issuer's debt moves its exchange rate and with it its GDP in dollars,
+    so part of the plain estimate runs from holdings to GDP. Earlier GDP can't
+    respond to today's holdings. ``gravity`` has to reach back ``years_before`` years
+    more than ``shares``; rows without an earlier GDP are left out.
+    """
+    instruments = {"gdp": "gdp_before", "gdp_cap": "gdp_cap_before"}
+    earlier = gravity.select(
+        "investor", "issuer", (F.col("year") + years_before).alias("year"), *[F.col(c).alias(i) for c, i in instruments.items()]
+    )
+    panel = materialize(shares.join(earlier, KEYS, "left"))
+    sample = in_sample() & _complete(list(instruments.values()))
+    return instrumented_fit(spark, panel, TARGET, REGRESSORS, instruments, EFFECTS, sample)
+
+
 def issuer_holdout_errors(shares: DataFrame, fit: OlsFit) -> DataFrame:
     """How well the share regression predicts each issuer when fitted on all others."""
     return holdout_errors(shares, fit, in_sample(), "issuer")

@@ -34,9 +34,10 @@ from crossfolio.plans import (
     reports,
     run,
     shares,
+    suggestions,
     whatif,
 )
-from crossfolio.session import tables_dir
+from crossfolio.session import materialize, tables_dir
 from crossfolio.sources.sink import write_table
 from crossfolio.sources.survey import survey_columns
 from crossfolio.sources.tables import Inputs
@@ -140,6 +141,15 @@ def unmapped_roles(spark: SparkSession, root: str, **options) -> DataFrame:
     return groups.unmapped_roles(inputs.country_roles(), inputs.economies())
 
 
+def country_name_suggestions(spark: SparkSession, root: str, **options) -> DataFrame:
+    """Countries spelled much like the survey and role names that no lookup resolved."""
+    study = Study(spark, root, **options)
+    survey = ingest.unmapped_countries(study.crosswalk).select(F.lit("survey").alias("origin"), F.col("country").alias("name"))
+    roles = groups.unmapped_roles(study.inputs.country_roles(), study.economies)
+    names = survey.unionByName(roles.select(F.lit("country_roles").alias("origin"), F.col("country").alias("name")))
+    return suggestions.country_suggestions(materialize(names), study.economies)
+
+
 def bilateral_holdings(spark: SparkSession, root: str, **options) -> DataFrame:
     """Debt-security holdings per investor, issuer and year, non-members as OTH."""
     return Study(spark, root, **options).bilateral
@@ -227,6 +237,13 @@ def share_regression_by_year(spark: SparkSession, root: str, **options) -> DataF
     return model.share_regression_by_year(spark, Study(spark, root, **options).shares())
 
 
+def instrumented_share_regression(spark: SparkSession, root: str, **options) -> DataFrame:
+    """The share regression with the issuer's GDP instrumented by its GDP two years before."""
+    study = Study(spark, root, **options)
+    gravity = covariates.build_gravity(study.inputs.gravity_pairs(), panel.FIRST_YEAR - model.YEARS_BEFORE)
+    return model.instrumented_share_regression(spark, study.shares(), gravity)
+
+
 def share_regression_clustered_errors(spark: SparkSession, root: str, **options) -> DataFrame:
     """Term inference of the share regression with standard errors clustered by investor."""
     study = Study(spark, root, **options)
