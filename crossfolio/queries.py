@@ -20,6 +20,7 @@ from crossfolio.operators.lookups import resolve_names
 from crossfolio.operators.reshape import period_columns
 from crossfolio.plans import (
     bands,
+    blocs,
     breaks,
     clearing,
     covariates,
@@ -444,6 +445,13 @@ def haven_look_through(spark: SparkSession, root: str, **options) -> DataFrame:
     return lookthrough.haven_look_through(pairs, groups.members(study.groups, "tax_haven"))
 
 
+def holdings_blocs(spark: SparkSession, root: str, **options) -> DataFrame:
+    """Blocs of countries tied by the debt they hold in each other, per year."""
+    study = Study(spark, root, **options)
+    pairs = study.pair_holdings(study.indicator).withColumnsRenamed({"country_iso3": "investor", "counterpart_iso3": "issuer"})
+    return blocs.holdings_blocs(pairs)
+
+
 def holdings_fx_elasticity(spark: SparkSession, root: str, **options) -> DataFrame:
     """How debt holdings respond to the issuer's exchange rate and GDP, net of pair and investor-year effects."""
     study = Study(spark, root, **options)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crossfolio import queries as Q
-from crossfolio.plans import bands, breaks, clearing, lookthrough, revisions
+from crossfolio.plans import bands, blocs, breaks, clearing, lookthrough, revisions
 from crossfolio.plans.model import in_sample
 from crossfolio.session import work_dir
 from crossfolio.study import Study
@@ -268,3 +268,62 @@ def test_amounts_can_be_withdrawn_without_a_trace(spark):
     stored = spark.createDataFrame([("A", "B", 1, D("1e15"), 0.0, 2), ("A", "C", 1, D(5), 0.0, 1), ("A", "D", 1, D(0), 0.0, 1)], schema)
     changes = spark.createDataFrame([("A", "B", 1, D("-999999999999999.9"), 0.0, -1), ("A", "C", 1, D(-5), 0.0, -1)], schema)
     assert sorted(map(tuple, revisions.holdings_of(revisions.updated(stored, changes)).collect())) == [("A", "B", 1, 0.1), ("A", "D", 1, 0.0)]
+
+
+def partitions(n: int):
+    """All ways to put ``n`` countries into blocs."""
+    found = [[0]]
+    for _ in range(n - 1):
+        found = [p + [b] for p in found for b in range(max(p) + 2)]
+    return map(np.array, found)
+
+
+def modularity(weights: np.ndarray, bloc) -> float:
+    """The definition by sums over blocs rather than pairs."""
+    total, strength = weights.sum(), weights.sum(axis=1)
+    inside = [(weights[np.ix_(bloc == b, bloc == b)].sum(), strength[bloc == b].sum()) for b in set(bloc)]
+    return sum(w / total - (s / total) ** 2 for w, s in inside)
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_blocs_are_the_best_of_all_groupings(seed):
+    rng = np.random.default_rng(seed)
+    planted = rng.permutation([0, 0, 0, 1, 1, 1, 2, 2])
+    weights = np.triu(rng.lognormal(0, 0.3, (8, 8)) * np.where(planted[:, None] == planted, 10, 1), 1)
+    weights += weights.T
+    found = blocs.grouped(blocs.modularity_terms(weights))
+    assert modularity(weights, found) == pytest.approx(max(modularity(weights, p) for p in partitions(8)))
+    assert ((found[:, None] == found) == (planted[:, None] == planted)).all()
+
+
+def test_holdings_blocs_cannot_be_improved(spark, tables):
+    root, _, h = tables
+    ties = defaultdict(dict)
+    for (a, b, year), v in pair_sums(h).items():
+        if v > 0 and a != b:
+            for pair in ((a, b), (b, a)):
+                ties[year][pair] = ties[year].get(pair, 0.0) + v
+    got = Q.holdings_blocs(spark, root).toPandas()
+    assert len(got) and not got.duplicated(["country", "year"]).any()
+    assert set(got.year) == set(ties)
+    for year, rows in got.groupby("year"):
+        names = sorted({a for a, _ in ties[year]})
+        rows = rows.set_index("country")
+        assert sorted(rows.index) == names
+        rows = rows.loc[names]
+        weights = np.array([[ties[year].get((a, b), 0.0) for b in names] for a in names])
+        bloc = pd.factorize(rows.bloc)[0]
+        best = modularity(weights, bloc)
+        assert rows.modularity.to_numpy() == pytest.approx(best)
+        assert rows.holdings.to_numpy() == pytest.approx(weights.sum(axis=1))
+        inside = (weights * (bloc[:, None] == bloc)).sum(axis=1)
+        assert rows.inside_share.to_numpy() == pytest.approx(inside / weights.sum(axis=1))
+        for leader, members in rows.groupby("bloc"):
+            assert (members.bloc_size == len(members)).all()
+            assert members.holdings[leader] == members.holdings.max()
+        for i, b in itertools.product(range(len(names)), range(bloc.max() + 2)):
+            moved = bloc.copy()
+            moved[i] = b
+            assert modularity(weights, moved) <= best + 1e-9
+        for a, b in itertools.combinations(range(bloc.max() + 1), 2):
+            assert modularity(weights, np.where(bloc == b, a, bloc)) <= best + 1e-9
