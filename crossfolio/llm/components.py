@@ -4,6 +4,10 @@ Each round links every node's larger neighbours, then its smaller ones, to the
 smallest node seen around it. Stars around the smallest node of each component
 remain, after a number of rounds that grows with the logarithm of the longest
 chain. Links never leave the executors.
+
+The centre of a large component is one join key with very many rows. Adaptive
+execution splits these over tasks, but only if both sides of a join come straight
+from a shuffle, so the smallest neighbours are rebalanced after their aggregation.
 """
 
 from __future__ import annotations
@@ -27,11 +31,11 @@ def connected(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
         both = links.union(links.select(F.col("low"), F.col("high"))).toDF("node", "other")
         # A node's larger neighbours go to the smallest around it.
         least = both.groupBy("node").agg(F.min("other").alias("least"))
-        least = least.select("node", F.least("node", "least").alias("least"))
+        least = least.select("node", F.least("node", "least").alias("least")).hint("rebalance")
         larger = links.select(F.col("low").alias("node"), F.col("high").alias("other"))
         links = _linked(larger.join(least, "node").select("other", "least"))
         # Then its smaller neighbours, and itself, do.
-        least = links.groupBy("high").agg(F.min("low").alias("least"))
+        least = links.groupBy("high").agg(F.min("low").alias("least")).hint("rebalance")
         smaller = links.join(least, "high")
         links = materialize(_linked(smaller.select("low", "least").union(least.select("high", "least"))))
         if links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first() == state:

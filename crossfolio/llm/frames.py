@@ -16,6 +16,8 @@ __all__ = ["column_udf", "in_key_order", "materialize", "rows_of", "sample_per_g
 
 #: Rows that a Python task holds as Python objects at a time.
 ROWS_AT_ONCE = 256
+#: The finest share of all rows, as 1 / n, by which the bound of a range may be off.
+_FINEST = 20_000
 
 
 def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -69,12 +71,14 @@ def in_key_order(df: DataFrame, key: str, columns: list[str], followed: bool = F
     the lowest), so that in descending order every row meets its follower
     without a window over the whole table. The order of rows with equal keys
     is that of the other columns. The ranges come from approximate quantiles
-    and are fixed before the rows move, so a repeated task sees the same ones.
+    and are fixed before the rows move, so a repeated task sees the same ones. One
+    task merges the sketches behind them, so their size does not grow with the
+    partitions beyond a bound; ranges are then less even, never less exact.
     """
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     quantiles = [i / parts for i in range(1, parts)] or [1.0]
-    edges = df.agg(F.percentile_approx(key, quantiles, 50 * parts)).first()[0] or []
+    edges = df.agg(F.percentile_approx(key, quantiles, min(50 * parts, _FINEST))).first()[0] or []
     edges = sorted(set(edges))
 
     own = F.arrow_udf(_ranges_of(edges, {}), ArrayType(IntegerType()))
