@@ -8,6 +8,8 @@ chain. Links never leave the executors.
 The centre of a large component is one join key with very many rows. Adaptive
 execution splits these over tasks, but only if both sides of a join come straight
 from a shuffle, so the smallest neighbours are rebalanced after their aggregation.
+The joins are merge joins: stars compress so well in files that Spark would take a
+large table for a small one, and broadcast it through the driver.
 """
 
 from __future__ import annotations
@@ -33,10 +35,10 @@ def connected(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
         least = both.groupBy("node").agg(F.min("other").alias("least"))
         least = least.select("node", F.least("node", "least").alias("least")).hint("rebalance")
         larger = links.select(F.col("low").alias("node"), F.col("high").alias("other"))
-        links = _linked(larger.join(least, "node").select("other", "least"))
+        links = _linked(larger.join(least.hint("merge"), "node").select("other", "least"))
         # Then its smaller neighbours, and itself, do.
         least = links.groupBy("high").agg(F.min("low").alias("least")).hint("rebalance")
-        smaller = links.join(least, "high")
+        smaller = links.join(least.hint("merge"), "high")
         links = materialize(_linked(smaller.select("low", "least").union(least.select("high", "least"))))
         if links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first() == state:
             return links.select(F.col("high").alias("node"), F.col("low").alias("component"))

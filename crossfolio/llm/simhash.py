@@ -13,6 +13,9 @@ search works on distinct fingerprints and is exact:
   look such a value up, meet at whole fingerprints instead: two lie within
   d bits of each other exactly if a third value lies within d/2 bits of both
   (rounded up for one, down for the other), and only a few can share one.
+
+Tables that grow with the documents meet in merge joins. Spark takes an exploded
+table for as small as what it was made of, and would broadcast it through the driver.
 """
 
 from __future__ import annotations
@@ -70,14 +73,14 @@ def near_duplicate_classes(
     distinct = materialize(hashed.groupBy("fp").agg(F.min("doc_id").alias("first")))
     classes = connected(near_fingerprints(distinct.select("fp"), max_bits))
     # Classes are named by a fingerprint; their documents' smallest key names them anew.
-    of_class = distinct.join(classes, distinct.fp == classes.node, "left").select(
+    of_class = distinct.join(classes.hint("merge"), distinct.fp == classes.node, "left").select(
         "fp", "first", F.coalesce("component", "fp").alias("class")
     )
-    named = of_class.groupBy("class").agg(F.min("first").alias("component_id"))
+    named = of_class.groupBy("class").agg(F.min("first").alias("component_id")).hint("rebalance")
     moved = materialize(
-        of_class.join(named, "class").select(F.col("fp").alias("own"), "component_id")
+        of_class.join(named.hint("merge"), "class").select(F.col("fp").alias("own"), "component_id")
     )
-    return hashed.join(moved, hashed.fp == moved.own).select(
+    return hashed.join(moved.hint("merge"), hashed.fp == moved.own).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -98,7 +101,7 @@ def near_fingerprints(distinct: DataFrame, max_bits: int, segments: int = 2) ->
     calm = table.join(crowds, ["mask", "at"], "left_anti").withColumnRenamed("fp", "b")
     found = (
         probes.withColumnRenamed("fp", "a")
-        .join(calm, ["mask", "at"])
+        .join(calm.hint("merge"), ["mask", "at"])
         .where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
         .select("a", "b")
     )
@@ -118,7 +121,7 @@ def _meeting(distinct: DataFrame, max_bits: int) -> DataFrame:
         met = near.groupBy("at").agg(F.collect_set("fp").alias("fps")).where(F.size("fps") > 1)
         return met.select(F.explode("fps").alias("a"), F.array_min("fps").alias("b")).where("a != b").distinct()
     far = _spread(distinct, [(everything, flip) for flip in _ball(range(64), max_bits // 2 + 1)]).select("fp", "at")
-    met = far.withColumnRenamed("fp", "a").join(near.withColumnRenamed("fp", "b"), "at")
+    met = far.withColumnRenamed("fp", "a").join(near.withColumnRenamed("fp", "b").hint("merge"), "at")
     return met.where("a != b").select("a", "b").distinct()
 
 
