@@ -40,8 +40,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     classes = simhash.near_duplicate_classes(docs, words=3, max_bits=2)
     first = classes.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     kept = materialize(first.groupBy("doc_id").agg(F.count("*").alias("rows")))
-    # Documents meet their numbers in a shuffle at any size; few numbers are repeated.
-    single, repeated = kept.where("rows = 1").hint("merge"), kept.where("rows > 1")
+    # Any share of the numbers may be repeated, so none are broadcast; both joins read one shuffle of the documents.
+    single, repeated = (kept.where(rows).hint("merge") for rows in ("rows = 1", "rows > 1"))
     one, several = (docs.join(k, docs["doc_id"].eqNullSafe(k["doc_id"]), "left_semi") for k in (single, repeated))
     return one.unionByName(several.dropDuplicates(["doc_id", "text"]))
 

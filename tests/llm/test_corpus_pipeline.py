@@ -49,6 +49,13 @@ def test_stages_keep_whole_rows(spark, corpus):
     assert kept(P.drop_near_duplicates(spark, docs, root)) == single
 
 
+def test_repeated_numbers_are_not_broadcast(spark, corpus):
+    root, _ = corpus
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    plan = P.drop_near_duplicates(spark, docs, root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
+
+
 def test_empty_tables_pass_through(spark, corpus):
     root, _ = corpus
     docs = spark.read.parquet(f"{root}/documents.parquet").limit(0)
