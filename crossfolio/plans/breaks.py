@@ -29,18 +29,19 @@ def series_values(survey: DataFrame) -> DataFrame:
 
     Most series are one survey row, or repeat it. So the least and largest value
     per year are enough for nearly all; only series where they differ are read again
-    for their distinct values.
+    for their distinct values. Reading numbers from the cells' texts costs more than
+    all else here, so it is done once and the numbers are written for both readings.
     """
     years = period_columns(survey, "x")
-    numbers = [F.when(parse_number(c) > 0, parse_number(c)).alias(c) for c in years]
-    rows = survey.where(F.col("attribute") == "Value").select(
+    parsed = survey.where(F.col("attribute") == "Value").select(
         "country_code",
         "counterpart_country_code",
         F.col("indicator_code").alias("indicator"),
         F.col("sector_code").alias("sector"),
         F.col("counterpart_sector_code").alias("counterpart_sector"),
-        *numbers,
+        *[parse_number(c).alias(c) for c in years],
     )
+    rows = materialize(parsed.select(*SERIES_KEYS, *[F.when(F.col(c) > 0, F.col(c)).alias(c) for c in years]))
     ends = [end(c).alias(f"{name}_{c}") for c in years for name, end in (("min", F.min), ("max", F.max))]
     series = materialize(rows.groupBy(*SERIES_KEYS).agg(*ends))
     differ = F.coalesce(*[F.when(F.col(f"min_{c}") < F.col(f"max_{c}"), True) for c in years], F.lit(False))

@@ -228,6 +228,12 @@ def test_series_breaks(spark, tables):
         check_segments(got[key], x, np.log([np.mean(list(series[key][y])) for y in x]))
 
 
+def test_series_values_parse_the_survey_once(spark, tiny_root):
+    survey = Study(spark, tiny_root).survey
+    read_later = breaks.series_values(survey).inputFiles()
+    assert read_later and not set(read_later) & set(survey.inputFiles())
+
+
 def test_best_cuts_of_short_series():
     rng = np.random.default_rng(5)
     for size in range(1, 12):
