survey_series_breaks: take each series' values in one pass over the survey

Symptom: the parsed survey was written and read twice, and two joins that seldom match anything shuffled all of it again.
Evidence: at 0.12 GB (1.1 million survey rows) the query read 4,868,843 rows and shuffled 436 MB, of which 261 MB served those joins; projected to 30 GB it needed 4.60 x its input of disk.
Fix: up to two rows, the mean of a series' distinct values follows from the least and the largest, so one aggregation gives it. Only series with more rows and different values are read again, and there is no join with the others.
Effect: at 1 GB of input CPU 1206 -> 844 s, shuffle 4.10 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 1.98 GB, longest task 42 -> 36 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5466 -> 4506 s, shuffle 24.47 -> 9.91 GB, spill 0.00 -> 0.00 GB, read 33.25 -> 11.85 GB, longest task 55 -> 47 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 1 GB of input CPU 1268 -> 932 s, shuffle 4.10 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 1.98 GB, longest task 44 -> 43 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -27,10 +27,10 @@ PENALTY, SHORTEST = 0.25, 3
 def series_values(survey: DataFrame) -> DataFrame:
     """One row per series: its keys and, per year column, the mean of its distinct positive values.
 
-    Most series are one survey row, or repeat it. So the least and largest value
-    per year are enough for nearly all; only series where they differ are read again
-    for their distinct values. Reading numbers from the cells' texts costs more than
-    all else here, so it is done once and the numbers are written for both readings.
+    A series of one or two survey rows has no values but the least and largest of each
+    year, so one pass over the survey gives their means. Only series with more rows and
+    different values are read again for their distinct values. When there are none, adaptive
+    execution skips that second reading.
     """
     years = period_columns(survey, "x")
     parsed = survey.where(F.col("attribute") == "Value").select(
@@ -41,18 +41,19 @@ def series_values(survey: DataFrame) -> DataFrame:
         F.col("counterpart_sector_code").alias("counterpart_sector"),
         *[parse_number(c).alias(c) for c in years],
     )
-    rows = materialize(parsed.select(*SERIES_KEYS, *[F.when(F.col(c) > 0, F.col(c)).alias(c) for c in years]))
+    rows = parsed.select(*SERIES_KEYS, *[F.when(F.col(c) > 0, F.col(c)).alias(c) for c in years])
     ends = [end(c).alias(f"{name}_{c}") for c in years for name, end in (("min", F.min), ("max", F.max))]
-    series = materialize(rows.groupBy(*SERIES_KEYS).agg(*ends))
-    differ = F.coalesce(*[F.when(F.col(f"min_{c}") < F.col(f"max_{c}"), True) for c in years], F.lit(False))
-    several = series.where(differ).select(*[F.col(k).alias(f"_{k}") for k in SERIES_KEYS])
+    differ = {c: F.col(f"min_{c}") < F.col(f"max_{c}") for c in years}
+    middle = [F.when(differ[c], (F.col(f"min_{c}") + F.col(f"max_{c}")) / 2).otherwise(F.col(f"min_{c}")).alias(c) for c in years]
+    more = (F.col("n_rows") > 2) & F.coalesce(*[F.when(d, True) for d in differ.values()], F.lit(False))
+    series = materialize(rows.groupBy(*SERIES_KEYS).agg(F.count("*").alias("n_rows"), *ends).select(*SERIES_KEYS, *middle, more.alias("more")))
+    # Written on its own, so that Spark knows its size when it plans the join.
+    several = materialize(series.where("more").select(*[F.col(k).alias(f"_{k}") for k in SERIES_KEYS]))
     same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in SERIES_KEYS]
     distinct = unpivot_periods(rows.join(several, same, "left_semi"), SERIES_KEYS, "x", "year", "value").where("value is not null").distinct()
     means = distinct.groupBy(*SERIES_KEYS, "year").agg(F.avg("value").alias("mean"))
-    wide = means.groupBy(*[F.col(k).alias(f"_{k}") for k in SERIES_KEYS]).agg(
-        *[F.max(F.when(F.col("year") == int(c[1:]), F.col("mean"))).alias(f"mean_{c}") for c in years]
-    )
-    return series.join(wide, same, "left").select(*SERIES_KEYS, *[F.coalesce(f"mean_{c}", f"min_{c}").alias(c) for c in years])
+    wide = materialize(means.groupBy(*SERIES_KEYS).agg(*[F.max(F.when(F.col("year") == int(c[1:]), F.col("mean"))).alias(c) for c in years]))
+    return series.where("not more").drop("more").unionByName(wide)
 
 
 class _Lines:

@@ -234,6 +234,36 @@ def test_series_values_parse_the_survey_once(spark, tiny_root):
     assert read_later and not set(read_later) & set(survey.inputFiles())
 
 
+def survey_of(spark, rows):
+    """A survey of made-up rows: country code, attribute, x2001 and x2002."""
+    ids = "country_code string, attribute string, x2001 string, x2002 string"
+    rest = [F.lit(v).cast("string").alias(c) for c, v in {"counterpart_country_code": "9", "indicator_code": "I", "sector_code": "T", "counterpart_sector_code": None}.items()]
+    return spark.createDataFrame(rows, ids).select("*", *rest)
+
+
+def test_series_values_are_means_of_distinct_values(spark):
+    rows = [("1", "Value", "5", "C"), ("2", "Value", "4", "7"), ("2", "Value", "8", "7"), ("1", "Status", "99", "99")]
+    rows += [(None, "Value", v, w) for v, w in [("3", None), ("3", "-1"), ("6", "0"), (" 12 ", "2")]]
+    rows += [("4", "Value", "6", "n.a.")] * 3 + [("5", "Value", None, "")] + [("6", "Value", "1e308", "1")] * 2
+    got = {r.country_code: (r.x2001, r.x2002) for r in breaks.series_values(survey_of(spark, rows)).collect()}
+    assert got == {"1": (5, None), "2": (6, 7), None: (7, 2), "4": (6, None), "5": (None, None), "6": (1e308, 1)}
+
+
+def test_series_of_two_rows_need_one_pass(spark):
+    rows = [(str(i % 30), "Value", str(i + 1), "2") for i in range(60)]
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    survey = survey_of(spark, rows)
+    series = breaks.series_values(survey.mapInArrow(count, survey.schema))
+    assert series.count() == 30 and read.value == 60
+    assert "Join" not in series._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_best_cuts_of_short_series():
     rng = np.random.default_rng(5)
     for size in range(1, 12):
