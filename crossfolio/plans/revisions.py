survey_revision_update: read each survey release once

Symptom: a release was scanned for its name, for its sums and for its changed rows, though all three need only the analysed indicator's rows.
Evidence: at 0.12 GB (1.1 million survey rows) the query read 6,738,467 rows, six times the survey, to use about 14,000 rows of each release.
Fix: the analysed rows and columns of each release are written once, and name, sums and changes read those.
Effect: at 1 GB of input CPU 568 -> 345 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 2.12 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 1711 -> 778 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 31.21 -> 12.63 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 202 -> 202 MB; with hot keys, at 1 GB of input CPU 534 -> 378 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 2.12 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -21,6 +21,7 @@ from crossfolio.operators.reshape import period_columns, unpivot_periods
 from crossfolio.plans.groups import members
 from crossfolio.plans.ingest import with_both_iso3
 from crossfolio.plans.panel import DEBT_INDICATOR, FIRST_YEAR, LAST_YEAR, OTHER, holdings_filter
+from crossfolio.session import materialize
 from crossfolio.sources.sink import read_built, write_table
 
 KEYS = ["investor", "issuer", "year"]
@@ -99,10 +100,11 @@ def apply_revision(
     ``before`` and ``after`` are survey releases. The table of the first is taken from the
     folder ``store``, or built there, and that of the second derived from it by the changed
     rows alone. ``first_holding`` or ``holding`` is NULL where its release has no amount.
-    Other country groups or another crosswalk need another folder.
+    Other country groups or another crosswalk need another folder. The analysed rows, a
+    small part of a survey, are written once, as their name, sums and changes each read them.
     """
     spark = before.sparkSession
-    first, second = analysed_rows(before), analysed_rows(after)
+    first, second = materialize(analysed_rows(before)), materialize(analysed_rows(after))
     sums = lambda rows: signed_sums(rows, crosswalk, groups, crosswalk_rows, group_rows)
     stored = built_once(spark, f"{store}/{release_name(first)}", lambda: sums(first.withColumn("copies", F.lit(1))))
     revised = built_once(spark, f"{store}/{release_name(second)}", lambda: updated(stored, sums(changed_rows(first, second))))

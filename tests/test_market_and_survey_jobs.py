@@ -249,17 +249,21 @@ def test_series_values_are_means_of_distinct_values(spark):
     assert got == {"1": (5, None), "2": (6, 7), None: (7, 2), "4": (6, None), "5": (None, None), "6": (1e308, 1)}
 
 
-def test_series_of_two_rows_need_one_pass(spark):
-    rows = [(str(i % 30), "Value", str(i + 1), "2") for i in range(60)]
-    read = spark.sparkContext.accumulator(0)
+def counted(df):
+    """``df`` with an accumulator of the rows that Spark reads from it."""
+    read = df.sparkSession.sparkContext.accumulator(0)
 
     def count(batches):
         for batch in batches:
             read.add(batch.num_rows)
             yield batch
 
-    survey = survey_of(spark, rows)
-    series = breaks.series_values(survey.mapInArrow(count, survey.schema))
+    return df.mapInArrow(count, df.schema), read
+
+
+def test_series_of_two_rows_need_one_pass(spark):
+    survey, read = counted(survey_of(spark, [(str(i % 30), "Value", str(i + 1), "2") for i in range(60)]))
+    series = breaks.series_values(survey)
     assert series.count() == 30 and read.value == 60
     assert "Join" not in series._jdf.queryExecution().optimizedPlan().toString()
 
@@ -297,6 +301,13 @@ def test_revision_leaves_the_store_as_a_rebuild_would(spark, tiny_root):
     assert found.where("first_holding is null").count() > 0
 
 
+def test_revision_reads_each_release_once(spark, tiny_root):
+    study = Study(spark, tiny_root)
+    (before, read_before), (after, read_after) = counted(study.survey.where("country_code > '2'")), counted(study.survey)
+    found = revisions.apply_revision(f"{work_dir(spark)}/test-one-pass", before, after, study.crosswalk, study.groups)
+    assert found.count() and read_before.value == study.survey.where("country_code > '2'").count() and read_after.value == study.survey.count()
+
+
 def test_amounts_can_be_withdrawn_without_a_trace(spark):
     schema = "investor string, issuer string, year int, amount decimal(38,6), rest double, cells long"
     from decimal import Decimal as D
